@@ -11,11 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.plans import checks, cross_catalog, params, reports, views
+from filmlake.operators import merge
+from filmlake.plans import checks, cross_catalog, links, params, refresh, reports, views
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
+from filmlake.sources import round_trips, staging
 from filmlake.sources.raw import RawTables
 from filmlake.store import TITLE_MODEL, TableStore
+from filmlake.streaming import streams
 
 
 def _title(spark: SparkSession, src_dir: str) -> TitleCatalog:
@@ -392,3 +395,83 @@ def v_shared_movies_genres(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def v_crores_vs_rating(spark: SparkSession, src_dir: str) -> DataFrame:
     return _view(spark, src_dir, "v_crores_vs_rating")
+
+
+# ---------------------------------------------------------------- loads, files and refreshes
+
+def load_title_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Copy the five raw title tables into ``title_staging`` under declared schemas."""
+    return staging.load_title_catalog(spark, src_dir)
+
+
+def load_regional_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Copy the three raw regional tables into the regional namespace under declared schemas."""
+    return staging.load_regional_catalog(spark, src_dir)
+
+
+def csv_round_trip(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Write every raw table as CSV, read it back, and count lost or altered rows."""
+    return round_trips.csv_round_trip(spark, src_dir)
+
+
+def tsv_to_csv(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Convert dump-format TSV of the title tables to CSV and check the read-back."""
+    return round_trips.tsv_to_csv(spark, src_dir)
+
+
+def csv_jagged_rows(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Load damaged title CSV: pad short lines, quarantine long ones; status per line."""
+    return round_trips.csv_jagged_rows(spark, src_dir)
+
+
+def refresh_title_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Rebuild and store the whole title catalogue with its integrity report."""
+    return refresh.refresh_title_catalog(spark, src_dir)
+
+
+def refresh_regional_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Rebuild and store the whole regional catalogue."""
+    return refresh.refresh_regional_catalog(spark, src_dir)
+
+
+# ---------------------------------------------------------------- merges and streams
+
+def upsert_ratings(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Merge all rating rows into ``title_model.ratings_current``, one newest row per title."""
+    rows = RawTables(spark, src_dir).title_ratings
+    return merge.merge_latest(
+        TableStore(spark), TITLE_MODEL, "ratings_current", rows, "tconst", ["numVotes", "averageRating"],
+        ["tconst", "averageRating", "numVotes"],
+    )
+
+
+def stream_ratings_upsert(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Keep ``title_model.ratings_stream`` current from rating rows read as a file stream."""
+    return streams.stream_ratings_upsert(spark, src_dir)
+
+
+def stream_credits_ingest(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Ingest credits of known people from a file stream into ``title_model.credits_stream``, once each."""
+    return streams.stream_credits_ingest(spark, src_dir)
+
+
+# ---------------------------------------------------------------- links between people
+
+def actor_director_links(spark: SparkSession, src_dir: str) -> DataFrame:
+    return links.actor_director_links(_title(spark, src_dir))
+
+
+def collaboration_distance(spark: SparkSession, src_dir: str, source: str | None = None) -> DataFrame:
+    """Degrees of separation from ``source`` (default: the person linked to the most titles)."""
+    cat = _title(spark, src_dir)
+    if source is None:
+        source = params.most_linked_person(links.person_title_links(cat)) or ""
+    return links.collaboration_distance(cat, source)
+
+
+def collaboration_components(spark: SparkSession, src_dir: str) -> DataFrame:
+    return links.collaboration_components(_title(spark, src_dir))
+
+
+def director_name_reconciliation(spark: SparkSession, src_dir: str) -> DataFrame:
+    return links.director_name_reconciliation(*_both(spark, src_dir))

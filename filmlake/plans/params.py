@@ -44,3 +44,9 @@ def busiest_title(cat: TitleCatalog, after: int) -> str | None:
     t = cat.titles.where((F.col("startYear") > F.lit(after)) & F.col("primaryTitle").isNotNull())
     g = t.groupBy("primaryTitle").agg(F.count(F.lit(1)).alias("n"))
     return _first(g.orderBy(F.col("n").desc(), F.col("primaryTitle").asc()), "primaryTitle")
+
+
+def most_linked_person(links) -> str | None:
+    """The person linked to the most distinct titles, ties by smallest id."""
+    g = links.groupBy("person").agg(F.count(F.lit(1)).alias("n"))
+    return _first(g.orderBy(F.col("n").desc(), F.col("person").asc()), "person")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +90,25 @@ class TableStore:
         self.spark.catalog.refreshTable(f"`{namespace}`.`{name}`")
         return self.spark.table(f"`{namespace}`.`{name}`")
 
+    def register(self, namespace: str, name: str, location: str, partition_by: tuple[str, ...] = ()) -> bool:
+        """Make a table stored earlier at ``location`` known to this session's catalog, if it is missing.
+
+        Returns False when nothing is stored there yet.
+        """
+        if self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            return True
+        try:
+            schema = self.spark.read.parquet(location).schema
+        except AnalysisException:
+            return False
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.ensure_namespace(namespace)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet{part} LOCATION '{location}'"
+        )
+        return True
+
     def exists(self, namespace: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{namespace}.{name}")
 
