@@ -63,6 +63,9 @@ def merge_latest(
         merged = _bucketed(merged, key, buckets).select(*columns, BUCKET)
         # The table is read above and overwritten below; a reliable checkpoint separates the two.
         merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        # A path write honours the per-write dynamic mode: only the buckets present in ``merged`` change.
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(location)
+        # Buckets seen for the first time must be added to the catalog's partition list.
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*columns)

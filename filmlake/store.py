@@ -107,6 +107,8 @@ class TableStore:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` ({cols}) USING parquet{part} LOCATION '{location}'"
         )
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
         return True
 
     def exists(self, namespace: str, name: str) -> bool:

@@ -96,7 +96,9 @@ def _append_new_credits(store: TableStore, name: str, location: str, batch: Data
         seen = spark.table(table).join(F.broadcast(touched), BUCKET, "left_semi")
         cond = [fresh[c].eqNullSafe(seen[c]) for c in [*CREDIT_COLUMNS, BUCKET]]
         fresh = fresh.join(seen, cond, "left_anti")
-        fresh.write.insertInto(table)
+        fresh.select(*CREDIT_COLUMNS, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(location)
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(table)
     else:
         store.ensure_namespace(TITLE_MODEL)
         fresh.write.mode("append").partitionBy(BUCKET).format("parquet").option("path", location).saveAsTable(table)
