@@ -8,6 +8,7 @@ state is checkpointed, so lineage stays one step long and a lost executor recomp
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,17 +32,20 @@ def distances_from(links: DataFrame, source: str, max_steps: int | None = None)
     seen_items = spark.createDataFrame([], "item string")
     step = 0
     while max_steps is None or step < max_steps:
+        # The frontier's new items and people are persisted for the step; the growing visited sets are
+        # checkpointed, which keeps every step's lineage one step long.
         items = frontier.join(links, "person").select("item").distinct().join(seen_items, "item", "left_anti")
-        items = items.checkpoint()
+        items = items.persist(StorageLevel.MEMORY_AND_DISK)
         if items.isEmpty():
             break
         seen_items = seen_items.unionByName(items).checkpoint()
         step += 1
         reached = items.join(links, "item").select("person").distinct().join(visited, "person", "left_anti")
-        reached = reached.withColumn("hops", F.lit(step)).checkpoint()
+        reached = reached.withColumn("hops", F.lit(step)).persist(StorageLevel.MEMORY_AND_DISK)
         if reached.isEmpty():
             break
         visited = visited.unionByName(reached).checkpoint()
+        items.unpersist()
         frontier = reached.select("person")
     return visited
 

@@ -29,9 +29,15 @@ def actor_director_links(cat: TitleCatalog) -> DataFrame:
 
 
 def person_title_links(cat: TitleCatalog) -> DataFrame:
-    """(person, item) links from credits, director rows and writer rows; titles need not be known."""
+    """(person, item) links from credits, director rows and writer rows; titles need not be known.
+
+    The credit links are the (person, title) pairs of credits of known people; they are taken from the
+    raw credit rows' two id columns directly, which gives the same pairs as the de-duplicated credits
+    without carrying their text columns through the shuffle.
+    """
+    credit_pairs = cat.raw.title_principals.select(F.col("nconst").alias("person"), F.col("tconst").alias("item"))
     parts = [
-        cat.credits.select(F.col("nConst").alias("person"), F.col("tConst").alias("item")),
+        credit_pairs.distinct().join(cat.people_keys, F.col("person") == F.col("nConst"), "left_semi"),
         cat.title_directors.select(F.col("director").alias("person"), F.col("tConst").alias("item")),
         cat.title_writers.select(F.col("writer").alias("person"), F.col("tConst").alias("item")),
     ]

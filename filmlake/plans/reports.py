@@ -87,9 +87,17 @@ def worst_series(cat: TitleCatalog, votes: int = 100, k: int = 10) -> DataFrame:
     return _rated_titles(cat, "tvSeries", votes).orderBy(_asc("averageRating"), _asc("primaryTitle")).limit(k)
 
 
-def people_born_in(cat: TitleCatalog, year: int = 1998, k: int = 10) -> DataFrame:
-    """Up to k people born in ``year``, each repeated once per director-list text equal to their name."""
-    born = cat.people.where(F.col("birthYear") == F.lit(year)).select("primaryName", "primaryProfession")
+def people_born_in(cat: TitleCatalog, year: int = 1998, k: int = 10, directors_only: bool = False) -> DataFrame:
+    """Up to k people born in ``year``, each repeated once per director-list text equal to their name.
+
+    Matching a name against list text finds nothing in practice, so every person born that year is a
+    candidate; ``directors_only=True`` instead keeps people whose id appears among the directors.
+    """
+    born = cat.people.where(F.col("birthYear") == F.lit(year))
+    if directors_only:
+        ids = cat.title_directors.select(F.col("director").alias("nConst"))
+        return born.join(ids, "nConst", "left_semi").select("primaryName", "primaryProfession").limit(k)
+    born = born.select("primaryName", "primaryProfession")
     # Only director lists equal to a candidate's name can match; cut the list table down to those first.
     names = born.select(F.col("primaryName").alias("directors"))
     lists = cat.directs.select("directors").join(names, "directors", "left_semi")

@@ -63,3 +63,35 @@ def test_jagged_lines(spark, scratch):
     assert got == {"tt0000007": "padded", "tt0000011": "rejected", "tt0000001": "ok", "tt0000077": "padded"}
     padded = parsed.where(F.col("tconst") == "tt0000077").first()
     assert (padded["startYear"], padded["endYear"], padded["runtimeMinutes"], padded["genres"]) == (1999, None, None, None)
+
+
+def test_null_marker_and_inferred_reads(spark, scratch):
+    from filmlake.sources.csv_files import read_csv_inferred
+
+    path = os.path.join(scratch, "nm")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as f:
+        f.write("tconst,Height(in cm),n\ntt1,\\N,3\ntt2,170,\\N\n")
+    df = read_csv(spark, path, spark.createDataFrame([], "a string, h bigint, n bigint").schema, null_marker="\\N")
+    assert [tuple(r) for r in df.collect()] == [("tt1", None, 3), ("tt2", 170, None)]
+    inferred = read_csv_inferred(spark, path, null_marker="\\N")
+    assert inferred.columns == ["tconst", "Height_in_cm_", "n"]
+    assert dict(inferred.dtypes)["Height_in_cm_"] == "int"
+
+
+def test_load_from_csv_folders(spark, scratch):
+    from conftest import data_dir
+
+    from filmlake.sources.raw import read_table
+    from filmlake.sources.staging import load_title_catalog
+    from filmlake.store import TITLE_STAGING
+
+    src = data_dir("sf0.001")
+    for name in schemas.TITLE_TABLES:
+        write_csv(read_table(spark, src, name), os.path.join(scratch, name))
+    counts = {r["table"]: r["n_rows"] for r in load_title_catalog(spark, scratch, csv=True).collect()}
+    for name in schemas.TITLE_TABLES:
+        original = read_table(spark, src, name)
+        assert counts[name] == original.count()
+        d = multiset_difference(original, spark.table(f"{TITLE_STAGING}.{name}")).first()
+        assert d["n_mismatched"] == 0, name
