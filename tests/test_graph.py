@@ -67,3 +67,39 @@ def test_components_match_brute_force(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     assert got == _brute_components(edges)
+
+
+def _links_from_sql(src):
+    from compare import duck
+
+    from filmlake.plans.expected_sql import with_layers
+
+    sql = with_layers(
+        "SELECT nConst, tConst FROM credits UNION SELECT director, tConst FROM title_directors "
+        "UNION SELECT writer, tConst FROM title_writers"
+    )
+    return [tuple(r) for r in duck(src).execute(sql).fetchall()]
+
+
+def test_collaboration_jobs_match_brute_force(spark):
+    from conftest import data_dir
+
+    from filmlake import jobs
+
+    for scale in ("sf0.001", "odd"):
+        src = data_dir(scale)
+        links = _links_from_sql(src)
+        people = sorted({p for p, _ in links})
+        source = people[len(people) // 2]
+        got = {r["nConst"]: r["hops"] for r in jobs.collaboration_distance(spark, src, source=source).collect()}
+        assert got == _brute_hops(links, source), scale
+        if scale == "odd":
+            continue
+        edges = [("p" + p, "t" + t) for p, t in links]
+        label = _brute_components(edges)
+        members = defaultdict(list)
+        for p in people:
+            members[label["p" + p]].append(p)
+        want = {p: (min(members[label["p" + p]]), len(members[label["p" + p]])) for p in people}
+        got = {r["nConst"]: (r["component"], r["size"]) for r in jobs.collaboration_components(spark, src).collect()}
+        assert got == want
