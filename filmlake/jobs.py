@@ -176,6 +176,11 @@ def top_director_lists(spark: SparkSession, src_dir: str, k: int = 10) -> DataFr
     return reports.top_director_lists(RawTables(spark, src_dir), k)
 
 
+def rating_revisions(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Titles whose rating was revised by a later snapshot, with the change."""
+    return reports.rating_revisions(RawTables(spark, src_dir))
+
+
 # ---------------------------------------------------------------- catalogue reports
 
 def best_movies(spark: SparkSession, src_dir: str, votes: int = 100, k: int = 10) -> DataFrame:
@@ -216,6 +221,11 @@ def prolific_directors(spark: SparkSession, src_dir: str, n: int = 2000, k: int
     return reports.prolific_directors(_title(spark, src_dir), n, k)
 
 
+def prolific_directors_by_decade(spark: SparkSession, src_dir: str, k: int = 3) -> DataFrame:
+    """The k directors with the most titles in each start decade."""
+    return reports.prolific_directors_by_decade(_title(spark, src_dir), k)
+
+
 def small_cast_hits(
     spark: SparkSession, src_dir: str, votes: int = 100_000, size: int = 30, k: int = 50
 ) -> DataFrame:

@@ -138,6 +138,15 @@ LIMIT 10"""
 TOP_DIRECTOR_LISTS_SQL = """SELECT directors, COUNT(*) AS num FROM title_crew GROUP BY directors
 ORDER BY num DESC, directors NULLS FIRST LIMIT 10"""
 
+RATING_REVISIONS_SQL = """SELECT f.tconst, f.n AS n_snapshots, f.averageRating AS first_rating, l.averageRating AS latest_rating,
+    round(l.averageRating - f.averageRating, 1) AS rating_change, l.numVotes - f.numVotes AS votes_gained
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY tconst) AS n,
+             row_number() OVER (PARTITION BY tconst ORDER BY numVotes, averageRating) AS k FROM title_ratings
+      WHERE tconst IS NOT NULL) f
+JOIN (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY numVotes DESC, averageRating DESC) AS k
+      FROM title_ratings WHERE tconst IS NOT NULL) l ON f.tconst = l.tconst AND l.k = 1
+WHERE f.k = 1 AND f.n > 1"""
+
 # ---------------------------------------------------------------- catalogue reports
 BEST_MOVIES_SQL = with_layers("""SELECT t.primaryTitle, r.averageRating FROM titles t JOIN ratings r ON t.tConst = r.tConst
 WHERE t.titleType = 'movie' AND r.numVotes > 100
@@ -177,6 +186,13 @@ WHERE r.numVotes > 100000 AND k.tConst IN (
     SELECT tConst FROM known_for WHERE tConst <> '\\N' GROUP BY tConst HAVING COUNT(*) < 30)
 ORDER BY averageRating DESC NULLS LAST, primaryTitle NULLS FIRST, numVotes NULLS FIRST, nConst NULLS FIRST,
 primaryName NULLS FIRST LIMIT 50""")
+PROLIFIC_DIRECTORS_BY_DECADE_SQL = with_layers("""SELECT decade, CAST(rank AS INTEGER) AS rank, director, n_titles FROM (
+    SELECT decade, director, n_titles,
+           row_number() OVER (PARTITION BY decade ORDER BY n_titles DESC, director) AS rank
+    FROM (SELECT CAST(floor(t.startYear / 10) * 10 AS BIGINT) AS decade, d.director, COUNT(DISTINCT d.tConst) AS n_titles
+          FROM title_directors d JOIN titles t ON t.tConst = d.tConst WHERE t.startYear IS NOT NULL
+          GROUP BY 1, 2))
+WHERE rank <= 3 ORDER BY decade, rank""")
 WRITER_DIRECTOR_CREDITS_SQL = with_layers("""SELECT p.nConst, p.primaryName, COUNT(*) AS numberOfMovies
 FROM (SELECT writer AS id FROM title_writers UNION ALL SELECT director AS id FROM title_directors) u
 JOIN persons p ON u.id = p.nConst GROUP BY p.nConst, p.primaryName HAVING COUNT(*) > 3000

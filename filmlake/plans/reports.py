@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.ranking import top_k_per_group
 from filmlake.plans.title_catalog import NULL_MARKER, TitleCatalog
 from filmlake.sources.raw import RawTables
 
@@ -69,6 +70,28 @@ def top_director_lists(raw: RawTables, k: int = 10) -> DataFrame:
     return counts.orderBy(_desc("num"), _asc("directors")).limit(k)
 
 
+def rating_revisions(raw: RawTables) -> DataFrame:
+    """Titles rated in more than one snapshot: earliest and latest rating, by vote count, and the change.
+
+    The earliest snapshot is the row with the fewest votes, the latest the row with the most (ties by
+    rating); one aggregate per title, combined map-side.
+    """
+    r = raw.title_ratings.where(F.col("tconst").isNotNull())
+    g = r.groupBy("tconst").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.min(F.struct("numVotes", "averageRating")).alias("first"),
+        F.max(F.struct("numVotes", "averageRating")).alias("last"),
+    )
+    return g.where(F.col("n_snapshots") > 1).select(
+        "tconst",
+        F.col("n_snapshots").cast("long").alias("n_snapshots"),
+        F.col("first.averageRating").alias("first_rating"),
+        F.col("last.averageRating").alias("latest_rating"),
+        F.round(F.col("last.averageRating") - F.col("first.averageRating"), 1).alias("rating_change"),
+        (F.col("last.numVotes") - F.col("first.numVotes")).alias("votes_gained"),
+    )
+
+
 # ---------------------------------------------------------------- modelled-catalogue reports
 
 def _rated_titles(cat: TitleCatalog, title_type: str, votes: int) -> DataFrame:
@@ -126,11 +149,14 @@ def cast_of_title(cat: TitleCatalog, title: str, after: int = 2005, k: int = 10)
     """Distinct cast of titles named exactly ``title`` that started after ``after``, shortest first.
 
     A title without credits, or whose credits name no known person, keeps one row with NULL person.
+    The few matching titles first cut the credit and person tables down with semi-joins (which Spark
+    can broadcast), so the outer joins that keep cast-less titles never shuffle the whole tables.
     """
     t = cat.titles.where((F.col("primaryTitle") == F.lit(title)) & (F.col("startYear") > F.lit(after)))
     t = t.select(F.col("tConst").alias("tconst"), "primaryTitle", "startYear", "runtimeMinutes")
-    p = cat.raw.title_principals.select("tconst", "nconst")
+    p = cat.raw.title_principals.select("tconst", "nconst").join(t.select("tconst"), "tconst", "left_semi")
     ppl = cat.people.select(F.col("nConst").alias("nconst"), "primaryName", "knownForTitles")
+    ppl = ppl.join(p.select("nconst"), "nconst", "left_semi")
     rows = t.join(p, "tconst", "left").join(ppl, "nconst", "left")
     rows = rows.select("primaryTitle", "primaryName", "knownForTitles", "startYear", "runtimeMinutes")
     return top_k(rows.distinct(), "runtimeMinutes", k)
@@ -164,6 +190,22 @@ def prolific_directors(cat: TitleCatalog, n: int = 2000, k: int = 30) -> DataFra
     return out.orderBy(_desc("numberOfFilms"), _asc("director"), _asc("primaryName")).limit(k)
 
 
+def prolific_directors_by_decade(cat: TitleCatalog, k: int = 3) -> DataFrame:
+    """The k directors with the most distinct titles in each start decade, most first.
+
+    A director's titles are counted per decade first (combined map-side), then ranked per decade.
+    """
+    years = cat.titles.where(F.col("startYear").isNotNull()).select(
+        "tConst", (F.floor(F.col("startYear") / 10) * 10).cast("long").alias("decade")
+    )
+    pairs = cat.title_directors.join(years, "tConst").select("decade", "director", "tConst").distinct()
+    counts = pairs.groupBy("decade", "director").agg(F.count(F.lit(1)).alias("n_titles"))
+    ranked = top_k_per_group(counts, ["decade"], [F.col("n_titles").desc(), F.col("director").asc()], k)
+    return ranked.select("decade", F.col("rank").cast("int").alias("rank"), "director", "n_titles").orderBy(
+        "decade", "rank"
+    )
+
+
 def writer_director_credits(cat: TitleCatalog, n: int = 3000) -> DataFrame:
     """People with more than ``n`` writing plus directing credits; both on one title count twice."""
     ids = cat.title_writers.select(F.col("writer").alias("id")).unionAll(
