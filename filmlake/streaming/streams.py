@@ -23,6 +23,8 @@ from filmlake.store import TITLE_MODEL, TableStore
 
 RATING_COLUMNS = ["tconst", "averageRating", "numVotes"]
 CREDIT_COLUMNS = ["tConst", "nConst", "job", "characters"]
+RATING_SINK = "tconst string, averageRating double, numVotes bigint"
+CREDIT_SINK = "tConst string, nConst string, job string, characters string"
 
 
 def _stream_home(store: TableStore, name: str, source: str) -> str:
@@ -66,10 +68,17 @@ def stream_ratings_upsert(
         .start()
     )
     q.awaitTermination()
-    store.register(TITLE_MODEL, name, f"{home}/table", (BUCKET,))
-    if not spark.catalog.tableExists(f"{TITLE_MODEL}.{name}"):
-        return spark.createDataFrame([], schemas.TITLE_RATINGS)
-    return spark.table(f"{TITLE_MODEL}.{name}").select(*RATING_COLUMNS)
+    return _stored(store, name, f"{home}/table", RATING_COLUMNS, RATING_SINK)
+
+
+def _stored(store: TableStore, name: str, location: str, columns: list[str], ddl: str) -> DataFrame:
+    """The stream's sink as this session sees it now (empty, with its schema, before any batch)."""
+    spark = store.spark
+    if not store.register(TITLE_MODEL, name, location, (BUCKET,)):
+        return spark.createDataFrame([], ddl)
+    # Batches ran in the stream's own session; drop this session's cached file listing.
+    spark.catalog.refreshTable(f"{TITLE_MODEL}.{name}")
+    return spark.table(f"{TITLE_MODEL}.{name}").select(*columns)
 
 
 def _drop_stale(store: TableStore, name: str, location: str) -> None:
@@ -132,7 +141,4 @@ def stream_credits_ingest(
         .start()
     )
     q.awaitTermination()
-    store.register(TITLE_MODEL, name, f"{home}/table", (BUCKET,))
-    if not spark.catalog.tableExists(f"{TITLE_MODEL}.{name}"):
-        return spark.createDataFrame([], "tConst string, nConst string, job string, characters string")
-    return spark.table(f"{TITLE_MODEL}.{name}").select(*CREDIT_COLUMNS)
+    return _stored(store, name, f"{home}/table", CREDIT_COLUMNS, CREDIT_SINK)

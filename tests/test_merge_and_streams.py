@@ -83,3 +83,16 @@ def test_stream_credits_ingest_dedupes_and_filters(spark, scratch):
     again = stream_credits_ingest(spark, src, name=name, files_per_batch=1, buckets=4)
     assert Counter(tuple(r) for r in again.collect()) == got
     assert again.where(F.col("nConst") == "nm9").count() == 0
+
+
+def test_stream_resumes_with_files_that_arrive_later(spark, scratch):
+    folder = os.path.join(scratch, "src")
+    target = os.path.join(folder, "title_ratings.parquet")
+    early = [("tt1", 5.0, 10), ("tt2", 7.0, 5)]
+    late = [("tt1", 4.0, 50), ("tt2", 9.0, 1), ("tt3", 3.0, 3)]
+    spark.createDataFrame(early, schemas.TITLE_RATINGS).write.parquet(target)
+    name = "ratings_resume_" + os.urandom(4).hex()
+    assert _rows(stream_ratings_upsert(spark, folder, name=name, buckets=4)) == set(early)
+    spark.createDataFrame(late, schemas.TITLE_RATINGS).write.mode("append").parquet(target)
+    after = _rows(stream_ratings_upsert(spark, folder, name=name, buckets=4))
+    assert after == {("tt1", 4.0, 50), ("tt2", 7.0, 5), ("tt3", 3.0, 3)}
