@@ -139,10 +139,10 @@ def oldest_title_cast(cat: TitleCatalog, k: int = 10) -> DataFrame:
 
 def best_of_most_voted(cat: TitleCatalog, votes: int = 1_000_000, k: int = 10) -> DataFrame:
     """Best-rated titles with more than ``votes`` votes; a rating without a title keeps a NULL title."""
-    r = cat.ratings.where(F.col("numVotes") > F.lit(votes))
-    t = cat.titles.select("tConst", "primaryTitle")
-    rows = r.join(t, "tConst", "left").select("primaryTitle", "averageRating", "numVotes").distinct()
-    return top_k(rows, "averageRating", k, descending=True)
+    # Written as the full outer join it is; the vote filter lets Catalyst narrow it to a left join.
+    joined = cat.ratings.join(cat.titles.select("tConst", "primaryTitle"), "tConst", "full")
+    rows = joined.where(F.col("numVotes") > F.lit(votes)).select("primaryTitle", "averageRating", "numVotes")
+    return top_k(rows.distinct(), "averageRating", k, descending=True)
 
 
 def cast_of_title(cat: TitleCatalog, title: str, after: int = 2005, k: int = 10) -> DataFrame:
@@ -226,11 +226,10 @@ def small_cast_hits(cat: TitleCatalog, votes: int = 100_000, size: int = 30, k:
         .where(F.col("holders") < F.lit(size))
         .select("tConst")
     )
-    rated = cat.ratings.where(F.col("numVotes") > F.lit(votes)).join(
-        cat.titles_flat.select("tConst", "primaryTitle"), "tConst"
-    )
+    rated = cat.ratings.join(cat.titles_flat.select("tConst", "primaryTitle"), "tConst")
     rows = (
-        rated.join(kf, "tConst")
+        rated.join(kf, "tConst", "right")
+        .where(F.col("numVotes") > F.lit(votes))
         .join(small, "tConst", "left_semi")
         .join(cat.persons.select("nConst", "primaryName"), "nConst")
         .select("primaryTitle", "averageRating", "numVotes", "nConst", "primaryName")

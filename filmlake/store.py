@@ -76,13 +76,18 @@ class TableStore:
         name: str,
         df: DataFrame,
         schema: T.StructType | None = None,
+        mode: str = "overwrite",
     ) -> DataFrame:
-        """Write ``df`` as table ``namespace.name``, replacing its contents; return the stored table."""
+        """Write ``df`` as table ``namespace.name`` and return the stored table.
+
+        ``mode="overwrite"`` replaces earlier contents (create or replace); ``mode="error"`` fails when
+        the table already exists (create once).
+        """
         self.ensure_namespace(namespace)
         if schema is not None:
             df = conform(df, schema)
         (
-            df.write.mode("overwrite")
+            df.write.mode(mode)
             .format("parquet")
             .option("path", self.path(namespace + ".db", name))
             .saveAsTable(f"`{namespace}`.`{name}`")
