@@ -77,6 +77,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hub))
 
 
+def _signature(e: DataFrame) -> tuple:
+    """Edge count and an order-independent checksum of an edge set (one small aggregate)."""
+    row = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("h")).first()
+    return (row["n"], row["h"])
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (the smallest node id) of every node of an undirected graph.
 
@@ -87,10 +93,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = edges.sparkSession
     require_checkpoint_dir(spark)
     e = _canonical(edges.select("a", "b")).checkpoint()
+    sig = _signature(e)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
-        e = nxt
+        nxt_sig = _signature(nxt)
+        # A different size or checksum proves a change cheaply; equal ones are confirmed exactly.
+        changed = nxt_sig != sig or not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
+        e, sig = nxt, nxt_sig
         if not changed:
             break
     else:

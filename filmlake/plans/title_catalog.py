@@ -122,7 +122,9 @@ def _unwrap(c):
 
 
 def first_character(credits: DataFrame, mode: str = "json") -> DataFrame:
-    """Each distinct credit with its character list cut to the first name (``\\N`` passes through).
+    """Each credit (rows of the distinct modelled credits) with its character list cut to the first name.
+
+    ``\\N`` passes through.
 
     ``mode="json"`` decodes the JSON array; ``mode="slice"`` is the legacy text cut (strip, drop the
     brackets, keep the text before the first comma, drop its quotes), which also cuts names holding a
@@ -135,7 +137,8 @@ def first_character(credits: DataFrame, mode: str = "json") -> DataFrame:
         first = _unwrap(F.substring_index(_unwrap(strip_ws(chars)), ",", 1))
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return credits.distinct().select(
+    # The modelled credits are distinct already, so no second de-duplication (and shuffle) is needed.
+    return credits.select(
         "tConst", "nConst", "job", F.when(chars == NULL_MARKER, chars).otherwise(first).alias("characters")
     )
 
