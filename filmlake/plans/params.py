@@ -31,12 +31,11 @@ def unique_name_with_most_titles(cat: TitleCatalog) -> str | None:
     return _first(ranked.orderBy(F.col("k").desc(), F.col("primaryName").asc()), "primaryName")
 
 
-def ids_of_name(cat: TitleCatalog, name: str | None) -> list[str]:
-    """Distinct ids of the people rows named ``name`` (a namesake group is small by nature)."""
-    if name is None:
-        return []
-    rows = cat.people.where(F.col("primaryName") == F.lit(name)).select("nConst").distinct().collect()
-    return sorted(r["nConst"] for r in rows)
+def ids_of_name(cat: TitleCatalog, name: str | None):
+    """The ids of the people rows named ``name``, as a one-column DataFrame (nConst)."""
+    people = cat.people.select("nConst", "primaryName")
+    cond = (F.col("primaryName") == F.lit(name)) if name is not None else F.lit(False)
+    return people.where(cond).select("nConst").distinct()
 
 
 def busiest_title(cat: TitleCatalog, after: int) -> str | None:

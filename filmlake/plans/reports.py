@@ -238,9 +238,15 @@ def small_cast_hits(cat: TitleCatalog, votes: int = 100_000, size: int = 30, k:
     return top_k(rows, "averageRating", k, descending=True)
 
 
-def known_titles_of(cat: TitleCatalog, ids: Sequence[str] | None) -> DataFrame:
-    """tConst values that any of ``ids`` is known for (duplicates allowed)."""
+def known_titles_of(cat: TitleCatalog, ids: Sequence[str] | DataFrame | None) -> DataFrame:
+    """tConst values that any of ``ids`` is known for (duplicates allowed).
+
+    ``ids`` is a list of nConst values or a DataFrame with an ``nConst`` column; a DataFrame stays on
+    the executors and becomes a semi-join.
+    """
     kf = cat.known_for
+    if isinstance(ids, DataFrame):
+        return kf.join(ids.select("nConst"), "nConst", "left_semi").select("tConst")
     cond = F.col("nConst").isin(list(ids)) if ids else F.lit(False)
     return kf.where(cond).select("tConst")
 
@@ -300,13 +306,13 @@ def person_ids_by_name(cat: TitleCatalog, name: str) -> DataFrame:
     return cat.people.where(F.col("primaryName") == F.lit(name)).select("nConst")
 
 
-def titles_for_people(cat: TitleCatalog, ids: Sequence[str]) -> DataFrame:
+def titles_for_people(cat: TitleCatalog, ids: Sequence[str] | DataFrame) -> DataFrame:
     """Title rows any of ``ids`` is known for, once per title row, by start year."""
     rows = cat.titles_flat.join(known_titles_of(cat, ids), "tConst", "left_semi")
     return rows.select("primaryTitle", "genres", "startYear").orderBy(_asc("startYear"), _asc("primaryTitle"))
 
 
-def avg_rating_for_people(cat: TitleCatalog, ids: Sequence[str]) -> DataFrame:
+def avg_rating_for_people(cat: TitleCatalog, ids: Sequence[str] | DataFrame) -> DataFrame:
     """Mean rating over ratings rows of titles any of ``ids`` is known for; each row counts once."""
     rated = cat.ratings.join(known_titles_of(cat, ids), "tConst", "left_semi")
     return rated.agg(F.avg("averageRating").alias("averageRating"))
