@@ -1,7 +1,7 @@
 """Keep one current row per key: reduce update rows by a "newest wins" order and merge them into a table.
 
 The stored table is partitioned into hash buckets of the key. A merge reads only the buckets its update
-rows touch, reduces old and new rows together, and overwrites just those buckets, so its cost follows
+rows touch (a partition filter on the bucket column), reduces old and new rows together, and overwrites just those buckets, so its cost follows
 the size of the update rather than the size of the table. The reduction is a max over a struct, which is
 associative, commutative and idempotent: applying the same rows again, in any order or batching, leaves
 the same table.
@@ -57,8 +57,10 @@ def merge_latest(
         fresh.write.mode("overwrite").partitionBy(BUCKET).format("parquet").option("path", location).saveAsTable(table)
     else:
         require_checkpoint_dir(spark)
-        touched = fresh.select(BUCKET).distinct()
-        current = spark.table(table).join(F.broadcast(touched), BUCKET, "left_semi")
+        # At most ``buckets`` small ids reach the Spark driver; as a literal filter they prune the scan
+        # to the touched bucket folders.
+        touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
+        current = spark.table(table).where(F.col(BUCKET).isin(touched))
         merged = latest_per_key(current.unionByName(fresh), key, order)
         merged = _bucketed(merged, key, buckets).select(*columns, BUCKET)
         # The table is read above and overwritten below; a reliable checkpoint separates the two.

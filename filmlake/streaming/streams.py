@@ -101,8 +101,8 @@ def _append_new_credits(store: TableStore, name: str, location: str, batch: Data
     )
     table = f"`{TITLE_MODEL}`.`{name}`"
     if spark.catalog.tableExists(f"{TITLE_MODEL}.{name}"):
-        touched = fresh.select(BUCKET).distinct()
-        seen = spark.table(table).join(F.broadcast(touched), BUCKET, "left_semi")
+        touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
+        seen = spark.table(table).where(F.col(BUCKET).isin(touched))
         cond = [fresh[c].eqNullSafe(seen[c]) for c in [*CREDIT_COLUMNS, BUCKET]]
         fresh = fresh.join(seen, cond, "left_anti")
         fresh.select(*CREDIT_COLUMNS, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(location)
