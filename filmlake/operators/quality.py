@@ -48,25 +48,25 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def approx_profile_columns(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Like profile_columns, with HyperLogLog++ distinct estimates instead of exact counts."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        aggs += [
-            F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"),
-            F.count_if(F.col(c).isNull()).alias(f"z{i}"),
-        ]
-    s = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(_lit_str(c).alias("column"), F.col(f"z{i}").alias("n_null"), F.col(f"d{i}").alias("d"))
-            for i, c in enumerate(cols)
-        ]
+def column_values(df: DataFrame, table: str) -> DataFrame:
+    """Unpivot ``df`` into (table, column, value) rows, values as text."""
+    cells = [F.struct(_lit_str(c).alias("column"), F.col(c).cast("string").alias("value")) for c in df.columns]
+    return df.select(F.inline(F.array(*cells))).select(_lit_str(table).alias("table"), "column", "value")
+
+
+def approx_profile(values: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per (table, column) of unpivoted values: rows, NULLs and a HyperLogLog++ distinct estimate.
+
+    The aggregation is grouped by column, so every map task sends one small sketch per column to the
+    shuffle, however large the tables.
+    """
+    s = values.groupBy("table", "column").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.approx_count_distinct("value", rsd).alias("d"),
     )
-    out = s.select("n_rows", F.inline(rows))
-    return out.select(
-        _lit_str(table).alias("table"),
+    return s.select(
+        "table",
         "column",
         F.col("n_rows").cast("long").alias("n_rows"),
         F.col("n_null").cast("long").alias("n_null"),
@@ -75,6 +75,11 @@ def approx_profile_columns(df: DataFrame, table: str, rsd: float = 0.01) -> Data
     )
 
 
+def approx_profile_columns(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
+    """Like profile_columns, with distinct estimates instead of exact counts (values compared as text)."""
+    return approx_profile(column_values(df, table), rsd)
+
+
 def key_check(df: DataFrame, table: str, column: str) -> DataFrame:
     """One row: does ``column`` hold a distinct, non-NULL value in every row?"""
     c = F.col(column)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.quality import (
-    approx_profile_columns,
+    approx_profile,
+    column_values,
     composite_key_check,
     dependency_violations,
     key_check,
@@ -102,8 +103,11 @@ def profile_candidate_keys(raw) -> DataFrame:
 
 
 def approx_candidate_keys(raw, rsd: float = 0.01) -> DataFrame:
-    """Every raw column profiled with approximate distinct counts (relative error about ``rsd``)."""
-    return union_all([approx_profile_columns(raw.table(t), t, rsd) for t in RAW_TABLES])
+    """Every raw column profiled with approximate distinct counts (relative error about ``rsd``).
+
+    All tables' values feed one aggregation, so the sketches are built and merged in a single pass.
+    """
+    return approx_profile(union_all([column_values(raw.table(t), t) for t in RAW_TABLES]), rsd)
 
 
 def check_first_normal_form(raw) -> DataFrame:

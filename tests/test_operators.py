@@ -73,3 +73,21 @@ def test_tagged_union(spark):
     got = Counter(tuple(r) for r in tagged_union({"x": a, "y": b}, "tag").collect())
     assert got == Counter({("Ann", "x"): 1, ("Ann", "y"): 1, ("Bo", "y"): 1})
     assert tagged_union({"x": a}, "tag").where(F.col("tag") == "x").count() == 1
+
+
+def test_approx_profile_is_within_five_percent(spark):
+    from conftest import data_dir
+
+    from filmlake import jobs
+
+    for scale in ("sf0.01", "odd"):
+        approx = {(r["table"], r["column"]): r for r in jobs.approx_candidate_keys(spark, data_dir(scale)).collect()}
+        exact = {(r["table"], r["column"]): r for r in jobs.profile_candidate_keys(spark, data_dir(scale)).collect()}
+        assert set(approx) == set(exact)
+        for key, e in exact.items():
+            a = approx[key]
+            assert (a["n_rows"], a["n_null"]) == (e["n_rows"], e["n_null"])
+            if e["n_distinct"] == 0:
+                assert a["n_distinct_approx"] == 0
+            else:
+                assert abs(a["n_distinct_approx"] - e["n_distinct"]) <= 0.05 * e["n_distinct"], key
