@@ -364,11 +364,13 @@ def catalog_integrity_report(spark: SparkSession, src_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reporting views
 
-def _publish_view_bases(spark: SparkSession, src_dir: str) -> None:
+def _publish_view_bases(spark: SparkSession, src_dir: str, only: str | None = None) -> None:
+    """Store the base tables of every view, or of the one view ``only``."""
     cat, reg = _both(spark, src_dir)
-    for key in views.TITLE_BASES:
+    title_keys, regional_keys = (views.TITLE_BASES, views.REGIONAL_BASES) if only is None else views.VIEW_BASES[only]
+    for key in title_keys:
         cat.publish(key)
-    for key in views.REGIONAL_BASES:
+    for key in regional_keys:
         reg.publish(key)
 
 
@@ -379,7 +381,7 @@ def create_reporting_views(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
-    _publish_view_bases(spark, src_dir)
+    _publish_view_bases(spark, src_dir, only=name)
     return views.create_view(spark, name)
 
 

@@ -40,3 +40,13 @@ def test_views_reflect_base_tables(spark):
     jobs.create_reporting_views(spark, data_dir("sf0.001"))
     assert spark.table(f"{REPORTING}.v_rated_genres").count() == before
     assert spark.catalog.tableExists(f"{REGIONAL}.regional_releases")
+
+
+def test_view_bases_match_their_sql():
+    import re
+
+    for name, sql in views.VIEWS.items():
+        title_keys, regional_keys = views.VIEW_BASES[name]
+        assert set(re.findall(rf"{TITLE_MODEL}\.(\w+)", sql)) == set(title_keys), name
+        assert set(re.findall(rf"{REGIONAL}\.(\w+)", sql)) == set(regional_keys), name
+        assert set(title_keys) <= set(views.TITLE_BASES) and set(regional_keys) <= set(views.REGIONAL_BASES)
