@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.graph import connected_components, distances_from
-from filmlake.plans.cross_catalog import matched_films
+from filmlake.operators.normalize import explode_list
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
 
@@ -78,29 +78,38 @@ def _name_key(c) -> F.Column:
 def director_name_reconciliation(cat: TitleCatalog, reg: RegionalCatalog, min_similarity: float = 0.0) -> DataFrame:
     """For each regional director spelling, the catalogue director name it most likely denotes.
 
-    Candidates are only the director names of the same matched films (title and year), so the work
-    grows with the films, not with the product of two name lists. Per (regional, catalogue) name pair:
-    n_films = matched films both are credited on, similarity = 1 - edit distance / longer length over
-    the normalised names. The best candidate per regional spelling has most shared films, then highest
-    similarity; ``exact`` tells whether the normalised names are equal.
+    Candidates are only the catalogue directors of the same film, matched on exact title and year, so
+    the work grows with the films, not with the product of two name lists. Per (regional, catalogue)
+    name pair: n_films = films both are credited on, similarity = 1 - edit distance / longer length over
+    the normalised names (lower case, letters and digits only). The best candidate per regional spelling
+    has most shared films, then highest similarity; ``exact`` tells whether the normalised names agree.
     """
-    m = matched_films(cat, reg).select("title", "year", "tConst")
-    cat_names = m.join(cat.title_directors, "tConst").join(
-        cat.people.select(F.col("nConst").alias("director"), F.col("primaryName").alias("catalogDirector")), "director"
-    ).select("title", "year", "catalogDirector").distinct()
-    reg_names = reg.regional_title_directors.select(
-        "title", F.btrim(F.col("director")).alias("regionalDirector")
-    ).where(F.col("regionalDirector") != "").distinct()
-    pairs = reg_names.join(cat_names, "title").select("title", "year", "regionalDirector", "catalogDirector").distinct()
+    films = reg.raw.regional_films.where(F.col("Director").isNotNull()).select(
+        F.col("Title").alias("title"), F.col("Year").cast("long").alias("year"), "Director"
+    )
+    reg_names = explode_list(films, "Director", "regionalDirector", keep=["title", "year"])
+    reg_names = reg_names.select("title", "year", F.btrim("regionalDirector").alias("regionalDirector"))
+    reg_names = reg_names.where(F.col("regionalDirector") != "").distinct()
+    t = cat.titles_flat.where(F.col("startYear").isNotNull()).select(
+        F.col("primaryTitle").alias("title"), F.col("startYear").alias("year"), "tConst"
+    )
+    cat_names = (
+        t.join(reg_names.select("title", "year").distinct(), ["title", "year"], "left_semi")
+        .join(cat.title_directors, "tConst")
+        .join(cat.people.select(F.col("nConst").alias("director"), F.col("primaryName").alias("catalogDirector")), "director")
+        .select("title", "year", "catalogDirector")
+        .distinct()
+    )
+    pairs = reg_names.join(cat_names, ["title", "year"])
     ka, kb = _name_key(F.col("regionalDirector")), _name_key(F.col("catalogDirector"))
-    scored = pairs.groupBy("regionalDirector", "catalogDirector").agg(F.count(F.lit(1)).alias("n_films"))
-    scored = scored.withColumn(
-        "similarity",
-        F.when(F.greatest(F.length(ka), F.length(kb)) == 0, F.lit(0.0)).otherwise(
-            1.0 - F.levenshtein(ka, kb) / F.greatest(F.length(ka), F.length(kb))
-        ),
-    ).withColumn("exact", ka == kb)
-    best = F.max(F.struct("n_films", "similarity", F.col("catalogDirector"))).alias("b")
+    longer = F.greatest(F.length(ka), F.length(kb))
+    scored = (
+        pairs.groupBy("regionalDirector", "catalogDirector")
+        .agg(F.count(F.lit(1)).alias("n_films"))
+        .withColumn("similarity", F.when(longer == 0, F.lit(0.0)).otherwise(1.0 - F.levenshtein(ka, kb) / longer))
+        .withColumn("exact", ka == kb)
+    )
+    best = F.max(F.struct("n_films", "similarity", "exact", "catalogDirector")).alias("b")
     top = scored.groupBy("regionalDirector").agg(best, F.count(F.lit(1)).alias("n_candidates"))
     out = top.select(
         "regionalDirector",
@@ -108,5 +117,6 @@ def director_name_reconciliation(cat: TitleCatalog, reg: RegionalCatalog, min_si
         F.col("b.n_films").cast("long").alias("n_films"),
         F.col("b.similarity").alias("similarity"),
         F.col("n_candidates").cast("long").alias("n_candidates"),
-    ).join(scored.select("regionalDirector", "catalogDirector", "exact"), ["regionalDirector", "catalogDirector"])
+        F.col("b.exact").alias("exact"),
+    )
     return out.where(F.col("similarity") >= F.lit(min_similarity))

@@ -76,3 +76,29 @@ def test_top_k_ties_are_broken_by_the_other_columns(spark):
     )
     got = [tuple(r) for r in reports.best_movies(TitleCatalog(raw), k=3).collect()]
     assert got == [("a", 8.0), ("a", 8.0), ("b", 8.0)]
+
+
+def test_director_name_reconciliation(spark):
+    from helpers import film
+
+    from filmlake.plans.links import director_name_reconciliation
+    from filmlake.plans.regional_catalog import RegionalCatalog
+
+    raw = Raw(
+        spark,
+        name_basics=[person("nm1", "Halvi Selden"), person("nm2", "Kalli Yardo"), person("nm3", "Osta Lomax")],
+        title_basics=[title("tt1", primary="Road", start=1999), title("tt2", primary="Sea", start=2001)],
+        title_crew=[("tt1", "nm1,nm2", "\\N"), ("tt2", "nm3", "\\N")],
+        regional_films=[
+            film("Road", year=1999, director=" halvi selden, Kali Yardo"),
+            film("Sea", year=2001, director="O. Lomax"),
+            film("Sea", year=1990, director="Nobody Here"),
+        ],
+    )
+    out = {r["regionalDirector"]: r for r in director_name_reconciliation(TitleCatalog(raw), RegionalCatalog(raw)).collect()}
+    assert out["halvi selden"]["catalogDirector"] == "Halvi Selden" and out["halvi selden"]["exact"]
+    assert out["Kali Yardo"]["catalogDirector"] == "Kalli Yardo" and not out["Kali Yardo"]["exact"]
+    assert out["Kali Yardo"]["n_candidates"] == 2
+    assert out["O. Lomax"]["catalogDirector"] == "Osta Lomax"
+    # The 1990 film matches no catalogue title, so its director has no candidate at all.
+    assert "Nobody Here" not in out
