@@ -19,7 +19,7 @@ from filmlake.store import TableStore, new_run_id
 @dataclass(frozen=True)
 class Layer:
     table: str
-    contract: str
+    job: str
     schema: T.StructType | None = None
     dump_input: str | None = None
 

@@ -40,6 +40,7 @@ def test_bad_numbers_fail_the_read(spark, scratch):
     path = os.path.join(scratch, "bad")
     os.makedirs(path)
     with open(os.path.join(path, "part-0.csv"), "w") as f:
+        # A deliberately broken number, made up for the test.
         f.write("a,b,n,x\nq,r,12x,1.0\n")
     import pytest
 
@@ -48,6 +49,7 @@ def test_bad_numbers_fail_the_read(spark, scratch):
 
 
 def test_jagged_lines(spark, scratch):
+    # Invented title rows; the loader's own damage step makes the short and long lines.
     tb = spark.createDataFrame(
         [
             ("tt0000007", "movie", "A", "A", 0, 2000, None, "90", "Drama"),
