@@ -340,26 +340,42 @@ def check_first_normal_form(spark: SparkSession, src_dir: str) -> DataFrame:
     return checks.check_first_normal_form(RawTables(spark, src_dir))
 
 
+def _stored_check(spark: SparkSession, src_dir: str, table: str, build) -> DataFrame:
+    """Run a multi-claim check with each layer built once, store the report as ``table``, return it."""
+    raw = RawTables(spark, src_dir)
+    store = TableStore(spark)
+    shared = checks.SHARED_LAYERS
+    cat, reg = TitleCatalog(raw, store, persist=shared), RegionalCatalog(raw, store, persist=shared)
+    try:
+        return store.save(TITLE_MODEL, table, build(checks.Catalogs(cat, reg)))
+    finally:
+        cat.release()
+        reg.release()
+
+
 def check_primary_key(spark: SparkSession, src_dir: str) -> DataFrame:
-    return checks.check_primary_key(checks.Catalogs(*_both(spark, src_dir)))
+    """Test every claimed single-column key; stores the report as ``primary_key_report``."""
+    return _stored_check(spark, src_dir, "primary_key_report", checks.check_primary_key)
 
 
 def check_composite_key(spark: SparkSession, src_dir: str) -> DataFrame:
-    return checks.check_composite_key(checks.Catalogs(*_both(spark, src_dir)))
+    """Test every claimed multi-column key; stores the report as ``composite_key_report``."""
+    return _stored_check(spark, src_dir, "composite_key_report", checks.check_composite_key)
 
 
 def check_foreign_key(spark: SparkSession, src_dir: str) -> DataFrame:
-    return checks.check_foreign_key(checks.Catalogs(*_both(spark, src_dir)))
+    """List the orphans of every claimed foreign key; stores them as ``foreign_key_orphans``."""
+    return _stored_check(spark, src_dir, "foreign_key_orphans", checks.check_foreign_key)
 
 
 def check_dependency(spark: SparkSession, src_dir: str) -> DataFrame:
-    return checks.check_dependency(checks.Catalogs(*_both(spark, src_dir)))
+    """List violations of the claimed functional dependencies; stores them as ``dependency_violations``."""
+    return _stored_check(spark, src_dir, "dependency_violations", checks.check_dependency)
 
 
 def catalog_integrity_report(spark: SparkSession, src_dir: str) -> DataFrame:
     """Run every key and orphan check of both catalogues and store the summary as ``integrity_report``."""
-    report = checks.catalog_integrity_report(checks.Catalogs(*_both(spark, src_dir)))
-    return TableStore(spark).save(TITLE_MODEL, "integrity_report", report)
+    return _stored_check(spark, src_dir, "integrity_report", checks.catalog_integrity_report)
 
 
 # ---------------------------------------------------------------- reporting views

@@ -6,6 +6,8 @@ failing, so one broken claim never hides the others.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,20 @@ DEPENDENCIES = [
 ]
 
 
+def _reads() -> Counter:
+    uses: Counter = Counter()
+    uses.update(layer for _, layer, _ in PRIMARY_KEYS)
+    uses.update(layer for _, layer, _ in COMPOSITE_KEYS)
+    uses.update(layer for _, layer, _, _ in DEPENDENCIES)
+    for _, cl, _, _, pl, _ in FOREIGN_KEYS:
+        uses.update([cl, pl])
+    return uses
+
+
+# Layers that several claims read; a job running many claims builds each of them once.
+SHARED_LAYERS = frozenset(layer for layer, n in _reads().items() if n > 1)
+
+
 class Catalogs:
     """Both catalogues' layers, looked up by layer name."""
 
