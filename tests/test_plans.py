@@ -38,3 +38,10 @@ def test_orphan_check_can_sort_merge(spark):
         assert "SortMergeJoin" in text and "Broadcast" not in text
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffle_partition_sizing():
+    from filmlake.session import suggested_shuffle_partitions
+
+    assert suggested_shuffle_partitions(100 * 2**40, 8000) == 819200
+    assert suggested_shuffle_partitions(10**6, 8) == 16
