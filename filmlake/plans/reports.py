@@ -129,11 +129,22 @@ def people_born_in(cat: TitleCatalog, year: int = 1998, k: int = 10, directors_o
 
 
 def oldest_title_cast(cat: TitleCatalog, k: int = 10) -> DataFrame:
-    """Distinct known people credited on titles with a positive start year, oldest titles first."""
-    t = cat.titles.where(F.col("startYear") > 0).select(F.col("tConst").alias("tconst"), "startYear")
+    """Distinct known people credited on titles with a positive start year, oldest titles first.
+
+    Every (title, start year) pair with at least one known credit yields at least one distinct row, so
+    the k-th smallest start year among such pairs bounds the answer. That bound (one value) is found
+    with semi-joins first; only titles up to it are then joined with the credits and people, instead of
+    de-duplicating the join of every title.
+    """
+    t = cat.titles.where(F.col("startYear") > 0).select(F.col("tConst").alias("tconst"), "startYear").distinct()
     p = cat.raw.title_principals.select("tconst", "nconst")
+    keys = cat.people_keys.select(F.col("nConst").alias("person"))
+    known = p.join(keys, p["nconst"] == keys["person"], "left_semi")
+    credited = t.join(known.select("tconst"), "tconst", "left_semi")
+    bound = credited.orderBy("startYear").limit(k).agg(F.max("startYear").alias("b")).first()["b"]
+    keep = F.col("startYear") <= F.lit(bound) if bound is not None else F.lit(False)
     ppl = cat.people.select(F.col("nConst").alias("nconst"), "primaryName")
-    rows = t.join(p, "tconst").join(ppl, "nconst").select("startYear", "tconst", "nconst", "primaryName")
+    rows = t.where(keep).join(p, "tconst").join(ppl, "nconst").select("startYear", "tconst", "nconst", "primaryName")
     return top_k(rows.distinct(), "startYear", k)
 
 

@@ -102,3 +102,32 @@ def test_director_name_reconciliation(spark):
     assert out["O. Lomax"]["catalogDirector"] == "Osta Lomax"
     # The 1990 film matches no catalogue title, so its director has no candidate at all.
     assert "Nobody Here" not in out
+
+
+def test_oldest_title_cast_bound_keeps_exact_rows(spark):
+    raw = Raw(
+        spark,
+        name_basics=[person("nm1", "Ann"), person("nm2", "Bo")],
+        title_basics=[
+            title("tt1", start=1900),  # oldest, but only an unknown person is credited
+            title("tt2", start=1910, runtime="1"),
+            title("tt2", start=1910, runtime="2"),  # a second version with the same year
+            title("tt3", start=1920),
+            title("tt4", start=None),
+            title("tt5", start=0),
+        ],
+        title_principals=[
+            ("tt1", 1, "nm9", "actor", "\\N", "\\N"),
+            ("tt2", 1, "nm1", "actor", "\\N", "\\N"),
+            ("tt2", 2, "nm1", "self", "\\N", "\\N"),
+            ("tt3", 1, "nm2", "actor", "\\N", "\\N"),
+            ("tt3", 2, "nm1", "actor", "\\N", "\\N"),
+            ("tt4", 1, "nm1", "actor", "\\N", "\\N"),
+            ("tt5", 1, "nm1", "actor", "\\N", "\\N"),
+        ],
+    )
+    cat = TitleCatalog(raw)
+    assert [tuple(r) for r in reports.oldest_title_cast(cat, k=2).collect()] == [
+        (1910, "tt2", "nm1", "Ann"), (1920, "tt3", "nm1", "Ann"),
+    ]
+    assert len(reports.oldest_title_cast(cat, k=10).collect()) == 3
