@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import schemas
 
 
 def read_table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
-    """One raw table, ``<src_dir>/<name>.parquet``, read under its declared schema.
+    """One raw table, ``<src_dir>/<name>.parquet`` (a file or folder) or else ``<src_dir>/<name>``,
+    read under its declared schema.
 
     A stored column whose type does not fit the declared one fails the read instead of becoming NULL.
     """
     schema = schemas.RAW_TABLES[name]
-    return spark.read.schema(schema).parquet(f"{src_dir.rstrip('/')}/{name}.parquet")
+    base = src_dir.rstrip("/")
+    try:
+        return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
+    except AnalysisException:
+        return spark.read.schema(schema).parquet(f"{base}/{name}")
 
 
 class RawTables:

@@ -97,3 +97,14 @@ def test_load_from_csv_folders(spark, scratch):
         assert counts[name] == original.count()
         d = multiset_difference(original, spark.table(f"{TITLE_STAGING}.{name}")).first()
         assert d["n_mismatched"] == 0, name
+
+
+def test_raw_tables_may_be_plain_folders(spark, scratch):
+    from conftest import data_dir
+
+    from filmlake.sources.raw import read_table
+
+    src = read_table(spark, data_dir("sf0.001"), "title_ratings")
+    src.write.parquet(os.path.join(scratch, "title_ratings"))
+    back = read_table(spark, scratch, "title_ratings")
+    assert multiset_difference(src, back).first()["n_mismatched"] == 0
