@@ -50,6 +50,12 @@ def distances_from(links: DataFrame, source: str, max_steps: int | None = None)
     return visited
 
 
+def compact_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
+    """A numeric id per distinct value of ``column``, checkpointed so that it never changes on recompute."""
+    require_checkpoint_dir(values.sparkSession)
+    return values.select(column).distinct().withColumn(id_column, F.monotonically_increasing_id()).checkpoint()
+
+
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as (hi, lo) with hi > lo, each once."""
     return (
@@ -88,7 +94,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which converge to one star per component centred on its smallest node in
-    O(log^2 n) rounds. ``edges`` has string columns (a, b). Returns (node, component).
+    O(log^2 n) rounds. ``edges`` has columns (a, b) of one orderable type. Returns (node, component).
     """
     spark = edges.sparkSession
     require_checkpoint_dir(spark)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph import connected_components, distances_from
+from filmlake.operators.graph import compact_ids, connected_components, distances_from
 from filmlake.operators.normalize import explode_list
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
@@ -54,18 +54,25 @@ def collaboration_distance(cat: TitleCatalog, source: str) -> DataFrame:
 
 
 def collaboration_components(cat: TitleCatalog) -> DataFrame:
-    """Connected collaboration components: smallest member id and member count per linked person."""
+    """Connected collaboration components: smallest member id and member count per linked person.
+
+    People and titles become numeric nodes first (people >= 0, titles < 0), so every round of the
+    component search shuffles 8-byte ids instead of id text.
+    """
     links = person_title_links(cat)
-    # Person and title ids share one node space; prefixes keep them apart.
-    edges = links.select(F.concat(F.lit("p"), "person").alias("a"), F.concat(F.lit("t"), "item").alias("b"))
-    comp = connected_components(edges)
-    people = comp.where(F.col("node").startswith("p")).select(
-        F.substring("node", 2, 1 << 30).alias("nConst"), "component"
+    people = compact_ids(links.select("person").distinct(), "person", "p")
+    titles = compact_ids(links.select("item").distinct(), "item", "t")
+    edges = (
+        links.join(people, "person")
+        .join(titles, "item")
+        .select(F.col("p").alias("a"), (-F.col("t") - 1).alias("b"))
     )
-    labels = people.groupBy("component").agg(
-        F.min("nConst").alias("smallest"), F.count(F.lit(1)).alias("size")
+    comp = connected_components(edges)
+    members = comp.where(F.col("node") >= 0).join(people, F.col("node") == F.col("p")).select(
+        F.col("person").alias("nConst"), "component"
     )
-    return people.join(labels, "component").select(
+    labels = members.groupBy("component").agg(F.min("nConst").alias("smallest"), F.count(F.lit(1)).alias("size"))
+    return members.join(labels, "component").select(
         "nConst", F.col("smallest").alias("component"), F.col("size").cast("long").alias("size")
     )
 
