@@ -50,3 +50,19 @@ def test_view_bases_match_their_sql():
         assert set(re.findall(rf"{TITLE_MODEL}\.(\w+)", sql)) == set(title_keys), name
         assert set(re.findall(rf"{REGIONAL}\.(\w+)", sql)) == set(regional_keys), name
         assert set(title_keys) <= set(views.TITLE_BASES) and set(regional_keys) <= set(views.REGIONAL_BASES)
+
+
+def test_transforms_leave_text_dumps(spark):
+    import json
+    import os
+
+    from filmlake.plans.refresh import refresh_title_catalog
+
+    refresh_title_catalog(spark, data_dir("sf0.001"), run_id="dump-check")
+    root = TableStore(spark).path("_dumps", "dump-check").replace("file:", "")
+    steps = sorted(os.listdir(root))
+    assert steps == ["credit_roles", "known_for", "professions", "title_directors", "title_writers"]
+    out = os.path.join(root, "title_directors", "output")
+    lines = [l for f in os.listdir(out) if f.startswith("part-") for l in open(os.path.join(out, f))]
+    assert len(lines) == spark.table(f"{TITLE_MODEL}.title_directors").count()
+    assert set(json.loads(lines[0])) == {"director", "tConst"}
