@@ -79,3 +79,12 @@ def test_helpers_are_native_expressions(spark):
     df = spark.createDataFrame([("x",)], "v string")
     text = plan_text(df.select(safe_int("v"), split_list("v"), first_json_string("v"), F.lit(1)))
     assert "PythonUDF" not in text and "EvalPython" not in text
+
+
+def test_identifier_safe_headers():
+    from filmlake.schemas import ident
+
+    assert ident("Height(in cm)") == "Height_in_cm_"
+    assert ident("Highest_Grosser_By_Year(in crores)") == "Highest_Grosser_By_Year_in_crores_"
+    assert ident("Debut as lead role") == "Debut_as_lead_role"
+    assert ident("Year") == "Year"
