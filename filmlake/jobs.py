@@ -157,22 +157,27 @@ def build_release_date(spark: SparkSession, src_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- raw-table reports
 
 def top_rated_by_votes(spark: SparkSession, src_dir: str, rating: float = 9.9, k: int = 10) -> DataFrame:
+    """Raw rating rows above the bar (strict), most votes first."""
     return reports.top_rated_by_votes(RawTables(spark, src_dir), rating, k)
 
 
 def most_credited_people(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """People ids with the most raw credit rows, repeats counted."""
     return reports.most_credited_people(RawTables(spark, src_dir), k)
 
 
 def earliest_born(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """Raw person rows by birth year compared as text (code-point order), NULL first."""
     return reports.earliest_born(RawTables(spark, src_dir), k)
 
 
 def oldest_adult_titles(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """Raw adult titles with a positive start year, oldest first."""
     return reports.oldest_adult_titles(RawTables(spark, src_dir), k)
 
 
 def top_director_lists(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """Most frequent raw director-list texts, unsplit, ``\\N`` included."""
     return reports.top_director_lists(RawTables(spark, src_dir), k)
 
 
@@ -184,22 +189,27 @@ def rating_revisions(spark: SparkSession, src_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catalogue reports
 
 def best_movies(spark: SparkSession, src_dir: str, votes: int = 100, k: int = 10) -> DataFrame:
+    """Best-rated movies with more than ``votes`` votes."""
     return reports.best_movies(_title(spark, src_dir), votes, k)
 
 
 def worst_series(spark: SparkSession, src_dir: str, votes: int = 100, k: int = 10) -> DataFrame:
+    """Worst-rated TV series with more than ``votes`` votes."""
     return reports.worst_series(_title(spark, src_dir), votes, k)
 
 
 def people_born_in(spark: SparkSession, src_dir: str, year: int = 1998, k: int = 10) -> DataFrame:
+    """Up to k people born in ``year``, each repeated once per director-list text equal to their name."""
     return reports.people_born_in(_title(spark, src_dir), year, k)
 
 
 def oldest_title_cast(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """Distinct known people credited on titles with a positive start year, oldest titles first."""
     return reports.oldest_title_cast(_title(spark, src_dir), k)
 
 
 def best_of_most_voted(spark: SparkSession, src_dir: str, votes: int = 1_000_000, k: int = 10) -> DataFrame:
+    """Best-rated titles with more than ``votes`` votes; a rating without a title keeps a NULL title."""
     return reports.best_of_most_voted(_title(spark, src_dir), votes, k)
 
 
@@ -214,10 +224,12 @@ def cast_of_title(
 
 
 def genre_ratings(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Unweighted mean rating per non-empty primary genre, best first."""
     return reports.genre_ratings(_title(spark, src_dir))
 
 
 def prolific_directors(spark: SparkSession, src_dir: str, n: int = 2000, k: int = 30) -> DataFrame:
+    """Directors with more than ``n`` (director, persons row) pairs, most first."""
     return reports.prolific_directors(_title(spark, src_dir), n, k)
 
 
@@ -229,10 +241,12 @@ def prolific_directors_by_decade(spark: SparkSession, src_dir: str, k: int = 3)
 def small_cast_hits(
     spark: SparkSession, src_dir: str, votes: int = 100_000, size: int = 30, k: int = 50
 ) -> DataFrame:
+    """People known for popular titles that fewer than ``size`` known-for rows name, best first."""
     return reports.small_cast_hits(_title(spark, src_dir), votes, size, k)
 
 
 def writer_director_credits(spark: SparkSession, src_dir: str, n: int = 3000) -> DataFrame:
+    """People with more than ``n`` writing plus directing credits; both on one title count twice."""
     return reports.writer_director_credits(_title(spark, src_dir), n)
 
 
@@ -253,6 +267,7 @@ def person_avg_rating(spark: SparkSession, src_dir: str, name: str | None = None
 
 
 def runtime_by_rating(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per rating rounded up to a whole number: exact mean runtime to 2 places, and pair count."""
     return reports.runtime_by_rating(_title(spark, src_dir))
 
 
@@ -291,52 +306,64 @@ def avg_rating_for_people(spark: SparkSession, src_dir: str, ids: Sequence[str]
 # ---------------------------------------------------------------- regional and cross-catalogue reports
 
 def dated_grossers(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Modelled regional titles with a month value other than ``None`` and a known gross."""
     return cross_catalog.dated_grossers(_regional(spark, src_dir))
 
 
 def releases_per_month(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Modelled regional title rows per calendar month; unknown or unreadable months are left out."""
     return cross_catalog.releases_per_month(_regional(spark, src_dir))
 
 
 def mean_actor_height(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Performers, performers with a height, and mean height per job label."""
     return cross_catalog.mean_actor_height(_regional(spark, src_dir))
 
 
 def title_overlap(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every pair of a primary-genre title row and a modelled regional title row with equal title and year."""
     return cross_catalog.title_overlap(*_both(spark, src_dir))
 
 
 def director_comparison(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Regional director names beside catalogue director names for every matched film, all combinations."""
     return cross_catalog.director_comparison(*_both(spark, src_dir))
 
 
 def genre_comparison(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Regional primary genre beside the catalogue primary genre for every matched film combination."""
     return cross_catalog.genre_comparison(*_both(spark, src_dir))
 
 
 def gross_vs_rating(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Distinct (title, gross, rating) of matched films that earned something, lowest rating first."""
     return cross_catalog.gross_vs_rating(*_both(spark, src_dir))
 
 
 def regional_film_ratings(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Distinct (title, year, tConst, rating, votes) of matched films with a catalogue rating."""
     return cross_catalog.regional_film_ratings(*_both(spark, src_dir))
 
 
 def gross_rating_correlation(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Pearson correlation of gross and rating over the rows of gross_vs_rating, with counts and means."""
     return cross_catalog.gross_rating_correlation(*_both(spark, src_dir))
 
 
 # ---------------------------------------------------------------- checks
 
 def profile_candidate_keys(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every column of the eight raw tables profiled as a candidate key."""
     return checks.profile_candidate_keys(RawTables(spark, src_dir))
 
 
 def approx_candidate_keys(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Every raw column profiled with approximate distinct counts (relative error about ``rsd``)."""
     return checks.approx_candidate_keys(RawTables(spark, src_dir))
 
 
 def check_first_normal_form(spark: SparkSession, src_dir: str) -> DataFrame:
+    """String columns of the raw tables that hold comma-separated lists."""
     return checks.check_first_normal_form(RawTables(spark, src_dir))
 
 
@@ -402,26 +429,32 @@ def _view(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
 
 
 def v_rated_genres(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reporting view: the twenty best-rated primary genres."""
     return _view(spark, src_dir, "v_rated_genres")
 
 
 def v_most_directings(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reporting view: the most prolific directors by name."""
     return _view(spark, src_dir, "v_most_directings")
 
 
 def v_avg_runtime_by_rating(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reporting view: mean runtime and title count per whole-number rating bin."""
     return _view(spark, src_dir, "v_avg_runtime_by_rating")
 
 
 def v_shared_movies_by_year(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reporting view: matched-film director pairings per release year."""
     return _view(spark, src_dir, "v_shared_movies_by_year")
 
 
 def v_shared_movies_genres(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reporting view: both catalogues' primary genre for matched films."""
     return _view(spark, src_dir, "v_shared_movies_genres")
 
 
 def v_crores_vs_rating(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reporting view: gross against catalogue rating for matched films."""
     return _view(spark, src_dir, "v_crores_vs_rating")
 
 
@@ -486,6 +519,7 @@ def stream_credits_ingest(spark: SparkSession, src_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- links between people
 
 def actor_director_links(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Distinct shared titles of every (performer, director) pair of different known people."""
     return links.actor_director_links(_title(spark, src_dir))
 
 
@@ -498,8 +532,10 @@ def collaboration_distance(spark: SparkSession, src_dir: str, source: str | None
 
 
 def collaboration_components(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Connected collaboration components: smallest member id and member count per linked person."""
     return links.collaboration_components(_title(spark, src_dir))
 
 
 def director_name_reconciliation(spark: SparkSession, src_dir: str) -> DataFrame:
+    """For each regional director spelling, the catalogue director name it most likely denotes."""
     return links.director_name_reconciliation(*_both(spark, src_dir))
