@@ -498,11 +498,18 @@ def refresh_regional_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- merges and streams
 
 def upsert_ratings(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Merge all rating rows into ``title_model.ratings_current``, one newest row per title."""
+    """Merge all rating rows into ``title_model.ratings_current``, one newest row per title.
+
+    The target's files belong to the source folder, so rerunning with the same rows changes nothing
+    and merges from another source never mix in.
+    """
+    store = TableStore(spark)
     rows = RawTables(spark, src_dir).title_ratings
+    location = store.source_home("_merges", "ratings_current", src_dir.rstrip("/"))
+    store.point_table(TITLE_MODEL, "ratings_current", location, (merge.BUCKET,))
     return merge.merge_latest(
-        TableStore(spark), TITLE_MODEL, "ratings_current", rows, "tconst", ["numVotes", "averageRating"],
-        ["tconst", "averageRating", "numVotes"],
+        store, TITLE_MODEL, "ratings_current", rows, "tconst", ["numVotes", "averageRating"],
+        ["tconst", "averageRating", "numVotes"], path=location,
     )
 
 

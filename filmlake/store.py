@@ -8,6 +8,7 @@ contents, so a rerun after a failure ends with the same rows and never mixes two
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -116,6 +117,25 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
         return True
 
+    def source_home(self, kind: str, name: str, source: str) -> str:
+        """A folder for state that belongs to one (job, source) pair, such as a merge target or a stream."""
+        tag = hashlib.sha1(source.encode()).hexdigest()[:10]
+        return self.path(kind, f"{name}-{tag}")
+
+    def point_table(self, namespace: str, name: str, location: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Make ``namespace.name`` refer to the files at ``location``.
+
+        A catalog entry of that name for other files is dropped first; entries made here are external,
+        so dropping one never deletes files.
+        """
+        full = f"`{namespace}`.`{name}`"
+        if self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").collect()
+            current = rows[0]["data_type"].rstrip("/") if rows else ""
+            if not current.endswith(location.replace("file:", "").rstrip("/")):
+                self.spark.sql(f"DROP TABLE {full}")
+        self.register(namespace, name, location, partition_by)
+
     def exists(self, namespace: str, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{namespace}.{name}")
 

@@ -12,8 +12,6 @@ Progress lives in the stream's checkpoint folder under the shared table store, n
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +27,7 @@ CREDIT_SINK = "tConst string, nConst string, job string, characters string"
 
 def _stream_home(store: TableStore, name: str, source: str) -> str:
     """Folder of one stream (its sink and checkpoint), keyed by the source it reads."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:10]
-    return store.path("_streams", f"{name}-{tag}")
+    return store.source_home("_streams", name, source)
 
 
 def _source(spark: SparkSession, src_dir: str, table: str, files_per_batch: int | None) -> tuple[str, DataFrame]:
@@ -82,15 +79,8 @@ def _stored(store: TableStore, name: str, location: str, columns: list[str], ddl
 
 
 def _drop_stale(store: TableStore, name: str, location: str) -> None:
-    """Forget a catalog entry of the same name that points at another stream's files."""
-    spark = store.spark
-    full = f"`{TITLE_MODEL}`.`{name}`"
-    if spark.catalog.tableExists(f"{TITLE_MODEL}.{name}"):
-        loc = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").collect()
-        if loc and loc[0]["data_type"].rstrip("/") != location.rstrip("/") and not loc[0]["data_type"].endswith(location):
-            # External table: dropping the entry keeps the other stream's files.
-            spark.sql(f"DROP TABLE {full}")
-    store.register(TITLE_MODEL, name, location, (BUCKET,))
+    """Point the sink's catalog name at this stream's files (another stream's entry is dropped)."""
+    store.point_table(TITLE_MODEL, name, location, (BUCKET,))
 
 
 def _append_new_credits(store: TableStore, name: str, location: str, batch: DataFrame, buckets: int) -> None:
