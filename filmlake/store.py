@@ -1,14 +1,16 @@
 """Where jobs keep their results: catalog namespaces of Parquet tables, text dumps and checkpoints.
 
 Tables live under the session's warehouse folder (``spark.sql.warehouse.dir``, or ``filmlake.warehouse``
-when set), which on a cluster is shared storage. Each table is written whole and replaces its earlier
-contents, so a rerun after a failure ends with the same rows and never mixes two runs.
+when set), which on a cluster is shared storage. Each save writes a new folder and then switches the
+catalog entry to it, so a rerun after a failure ends with the same rows, never mixes two runs, and never
+takes files away from a job that still reads them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -53,6 +55,11 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _plain(location: str) -> str:
+    """A location without the scheme of local files, so that two spellings of one folder compare equal."""
+    return re.sub("^file:/+", "/", location).rstrip("/")
+
+
 class TableStore:
     """Save DataFrames as catalog tables and write per-run text dumps."""
 
@@ -62,6 +69,7 @@ class TableStore:
             "spark.sql.warehouse.dir"
         )
         self.root = root.rstrip("/")
+        self._written: list[tuple[str, str, str]] = []
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -79,22 +87,44 @@ class TableStore:
         schema: T.StructType | None = None,
         mode: str = "overwrite",
     ) -> DataFrame:
-        """Write ``df`` as table ``namespace.name`` and return the stored table.
+        """Write ``df`` as table ``namespace.name`` and return the rows written.
 
         ``mode="overwrite"`` replaces earlier contents (create or replace); ``mode="error"`` fails when
-        the table already exists (create once).
+        the table already exists (create once). Each save writes a folder of its own and then points the
+        catalog entry at it, so readers of an earlier save keep their files, and the returned DataFrame
+        keeps these rows whatever is saved later. Earlier folders stay until ``clean_up`` is called.
         """
         self.ensure_namespace(namespace)
         if schema is not None:
             df = conform(df, schema)
-        (
-            df.write.mode(mode)
-            .format("parquet")
-            .option("path", self.path(namespace + ".db", name))
-            .saveAsTable(f"`{namespace}`.`{name}`")
-        )
-        self.spark.catalog.refreshTable(f"`{namespace}`.`{name}`")
-        return self.spark.table(f"`{namespace}`.`{name}`")
+        if mode == "error" and self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            raise AnalysisException(f"Table {namespace}.{name} already exists")
+        location = self.path(namespace + ".db", name, new_run_id())
+        df.write.parquet(location)
+        self._written.append((namespace, name, location))
+        self.point_table(namespace, name, location, schema=df.schema)
+        return self.spark.read.schema(df.schema).parquet(location)
+
+    def clean_up(self) -> None:
+        """Delete the folders this store wrote that no catalog entry refers to any more.
+
+        Call it once nothing reads the replaced tables. Folders written by other stores are never touched.
+        """
+        kept = []
+        for namespace, name, location in self._written:
+            if self._location(namespace, name) == _plain(location):
+                kept.append((namespace, name, location))
+                continue
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written = kept
+
+    def _location(self, namespace: str, name: str) -> str | None:
+        """Where the files of a catalog table lie; None when there is no such table."""
+        if not self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            return None
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{namespace}`.`{name}`").where("col_name = 'Location'").collect()
+        return _plain(rows[0]["data_type"]) if rows else ""
 
     def register(self, namespace: str, name: str, location: str, partition_by: tuple[str, ...] = ()) -> bool:
         """Make a table stored earlier at ``location`` known to this session's catalog, if it is missing.
@@ -122,23 +152,30 @@ class TableStore:
         tag = hashlib.sha1(source.encode()).hexdigest()[:10]
         return self.path(kind, f"{name}-{tag}")
 
-    def point_table(self, namespace: str, name: str, location: str, partition_by: tuple[str, ...] = ()) -> None:
+    def point_table(
+        self,
+        namespace: str,
+        name: str,
+        location: str,
+        partition_by: tuple[str, ...] = (),
+        schema: T.StructType | None = None,
+    ) -> None:
         """Make ``namespace.name`` refer to the files at ``location``.
 
-        A catalog entry of that name for other files is dropped first; entries made here are external,
-        so dropping one never deletes files.
+        An entry with the same columns is switched in one catalog step; one with other columns is made
+        anew. Entries made here are external, so dropping one never deletes files.
         """
         full = f"`{namespace}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{namespace}.{name}"):
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").collect()
-            current = rows[0]["data_type"].rstrip("/") if rows else ""
-            if not current.endswith(location.replace("file:", "").rstrip("/")):
-                self.spark.sql(f"DROP TABLE {full}")
+        current = self._location(namespace, name)
+        if current is not None and current != _plain(location):
+            known = [(f.name, f.dataType) for f in self.spark.table(full).schema.fields]
+            if schema is not None and not partition_by and known == [(f.name, f.dataType) for f in schema.fields]:
+                self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(full)
+                return
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         self.register(namespace, name, location, partition_by)
 
-    def exists(self, namespace: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{namespace}.{name}")
-
     def dump(self, run_id: str, step: str, label: str, df: DataFrame) -> str:
         """Write the rows of ``df`` as JSON lines under ``_dumps/<run_id>/<step>/<label>``."""
         out = self.path("_dumps", run_id, step, label)
