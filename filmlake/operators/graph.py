@@ -16,7 +16,22 @@ from pyspark.sql import types as T
 from filmlake.store import require_checkpoint_dir
 
 
-def distances_from(links: DataFrame, source: str, max_steps: int | None = None) -> DataFrame:
+#: Parts that a join key's rows are dealt into when one key may hold a large share of them.
+SALTS = 16
+
+
+def join_hot(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key``, which has one row per ``key`` value, without a hot task.
+
+    Spark cannot split a hot key when the other side is an aggregate. Here each row draws one of ``SALTS``
+    parts by its hash, and the aggregate is repeated once per part, so one key's rows go to many tasks.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")
+    repeated = per_key.withColumn("__part", F.explode(F.array(*[F.lit(i) for i in range(SALTS)])))
+    return rows.withColumn("__part", part).join(repeated, [key, "__part"]).drop("__part")
+
+
+def distances_from(links: DataFrame, source: str) -> DataFrame:
     """Breadth-first hops from ``source`` to every person reachable through shared items.
 
     ``links`` has columns (person, item). Returns (person, hops): 0 for the source, 1 for people sharing
@@ -31,16 +46,16 @@ def distances_from(links: DataFrame, source: str, max_steps: int | None = None)
     frontier = visited.select("person")
     seen_items = spark.createDataFrame([], "item string")
     step = 0
-    while max_steps is None or step < max_steps:
+    while True:
         # The frontier's new items and people are persisted for the step; the growing visited sets are
         # checkpointed, which keeps every step's lineage one step long.
-        items = frontier.join(links, "person").select("item").distinct().join(seen_items, "item", "left_anti")
+        items = join_hot(links, frontier, "person").select("item").distinct().join(seen_items, "item", "left_anti")
         items = items.persist(StorageLevel.MEMORY_AND_DISK)
         if items.isEmpty():
             break
         seen_items = seen_items.unionByName(items).checkpoint()
         step += 1
-        reached = items.join(links, "item").select("person").distinct().join(visited, "person", "left_anti")
+        reached = join_hot(links, items, "item").select("person").distinct().join(visited, "person", "left_anti")
         reached = reached.withColumn("hops", F.lit(step)).persist(StorageLevel.MEMORY_AND_DISK)
         if reached.isEmpty():
             break
@@ -71,14 +86,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     )
     m = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
     # Link every strictly larger neighbour of u to the smallest node of u's neighbourhood.
-    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = join_hot(both.where(F.col("v") > F.col("u")), m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _canonical(out)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     m = e.groupBy("hi").agg(F.min("lo").alias("m"))
     # Link u and each of its smaller neighbours to the smallest of them.
-    spokes = e.join(m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    spokes = join_hot(e, m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     hub = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(hub))
 
@@ -89,7 +104,7 @@ def _signature(e: DataFrame) -> tuple:
     return (row["n"], row["h"])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label (the smallest node id) of every node of an undirected graph.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
@@ -100,7 +115,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     require_checkpoint_dir(spark)
     e = _canonical(edges.select("a", "b")).checkpoint()
     sig = _signature(e)
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         nxt_sig = _signature(nxt)
         # A different size or checksum proves a change cheaply; equal ones are confirmed exactly.
@@ -108,8 +123,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e, sig = nxt, nxt_sig
         if not changed:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     centre = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return nodes.join(centre, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
