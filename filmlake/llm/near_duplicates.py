@@ -10,7 +10,8 @@ in proportion to the input:
   ``coordinates - agree + 1`` pairs of each document. Documents are posted under these only, so the long lists of
   passages that many documents share are skipped;
 * inside a list, every document first meets the smallest one only. Lists whose documents are thereby linked are
-  finished; in the others, documents outside the largest group meet the rest.
+  finished; in the others, documents outside the largest group meet the rest. Long lists do so in tiles, which
+  compare signatures as matrices and return only the pairs that agree.
 """
 
 from __future__ import annotations
@@ -21,14 +22,21 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from filmlake.llm.shared import stored
 from filmlake.operators.graph import connected_components
 
 WORDS = 5
+#: Length of a signature, and in how many places two of them must agree before full sets are compared. At
+#: similarity 0.75 one pair in a million agrees in fewer.
+COORDINATES, ALIKE = 128, 72
+#: Lists up to this length pair their documents by a join; longer ones in tiles of ``TILE`` times ``TILE``.
+SHORT, TILE = 50, 2000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,25 +66,35 @@ def signature(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(docs: DataFrame, coordinates: int) -> DataFrame:
-    """(doc_id, n_shingles, same, minima): a digest of the whole set and the signature, both null for empty sets."""
+def sketch(docs: DataFrame, posted: int) -> DataFrame:
+    """(doc_id, n_shingles, same, minima, marks), the last three null for empty sets.
+
+    same is a digest of the whole set, minima the first ``posted`` coordinates of the signature, and marks one byte
+    of each of its ``COORDINATES``.
+    """
     rng = np.random.default_rng(11)
-    a, b = rng.integers(0, 1 << 31, (2, coordinates), dtype=np.uint32)
+    a, b = rng.integers(0, 1 << 31, (2, COORDINATES), dtype=np.uint32)
     a = a * np.uint32(2) + np.uint32(1)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, same, minima = [], [], []
+            n, same, minima, marks = [], [], [], []
             for text in batch.column("text"):
                 s = shingles(text.as_py())
+                full = signature(s, a, b) if len(s) else None
                 n.append(len(s))
                 same.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-                minima.append(signature(s, a, b).view(np.int32) if len(s) else None)
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(minima, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "minima"])
+                minima.append(full[:posted].view(np.int32) if len(s) else None)
+                marks.append(full.astype(np.uint8).tobytes() if len(s) else None)
+            columns = [
+                batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(same, pa.binary()),
+                pa.array(minima, pa.list_(pa.int32())), pa.array(marks, pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "minima", "marks"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, n_shingles long, same binary, minima array<int>")
+    columns = f"doc_id {kind}, n_shingles long, same binary, minima array<int>, marks binary"
+    return docs.select("doc_id", "text").mapInArrow(rows, columns)
 
 
 def postings(classes: DataFrame, coordinates: int, agree: int) -> DataFrame:
@@ -94,13 +112,21 @@ def postings(classes: DataFrame, coordinates: int, agree: int) -> DataFrame:
     return met.withColumn("rank", rank + alone).where(F.col("rank") <= coordinates - agree + 1).select("pair", "doc")
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, agree: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose signatures agree in ``agree`` places and whose full sets are similar enough."""
-    left = classes.select(F.col("doc").alias("a"), F.col("n_shingles").alias("n_a"), F.col("minima").alias("m_a"))
-    right = classes.select(F.col("doc").alias("b"), F.col("n_shingles").alias("n_b"), F.col("minima").alias("m_b"))
-    equal = F.aggregate(F.zip_with("m_a", "m_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
+def _marks(column: pd.Series | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, COORDINATES)
+
+
+@F.pandas_udf(BooleanType())
+def alike(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Whether two signatures agree in ``ALIKE`` places."""
+    return pd.Series(np.count_nonzero(_marks(x) == _marks(y), axis=1) >= ALIKE)
+
+
+def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose signatures are alike and whose full sets are similar enough."""
+    left, right = (classes.select("doc", "n_shingles", "marks").toDF(k, f"n_{k}", f"m_{k}") for k in "ab")
     sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    likely = stored(pairs.join(left, "a").join(right, "b").where(sizes & (equal >= agree)).select("a", "b"))
+    likely = stored(pairs.join(left, "a").join(right, "b").where(sizes).where(alike("m_a", "m_b")).select("a", "b"))
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -115,7 +141,41 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, agree: int
     return likely.join(x, "a").join(y, "b").where(similar("x", "y")).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, coordinates: int = 32, agree: int = 12) -> DataFrame:
+def _pairs_in_short_lists(lists: DataFrame) -> DataFrame:
+    """(a, b): documents outside the largest group of their list with those of other groups."""
+    x, y = lists.where("own != main").alias("x"), lists.alias("y")
+    apart = (F.col("x.own") != F.col("y.own")) & ((F.col("y.own") == F.col("y.main")) | (F.col("x.doc") > F.col("y.doc")))
+    return x.join(y, (F.col("x.pair") == F.col("y.pair")) & apart).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+
+
+def _pairs_in_long_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """The same for long lists, but only pairs with alike signatures: others never become rows."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        own = tile["own"].combine_chunks().dictionary_encode().indices.to_numpy()
+        rows = tile["row"].to_numpy()
+        x, y, marks = np.flatnonzero(rows), np.flatnonzero(~rows), _marks(tile["marks"].to_pylist())
+        below, a, b = marks[y], [], []
+        for i in x:
+            near = y[np.count_nonzero(below == marks[i], axis=1) >= ALIKE]
+            near = near[own[near] != own[i]]
+            a.append(np.full(len(near), i))
+            b.append(near)
+        if not len(x):
+            return tile.select(["doc", "doc"]).slice(0, 0).rename_columns(["a", "b"])
+        docs = tile["doc"].combine_chunks()
+        return pa.table({"a": pc.take(docs, pa.array(np.concatenate(a))), "b": pc.take(docs, pa.array(np.concatenate(b)))})
+
+    blocks = F.ceil(F.col("n") / TILE).cast("int")
+    mine, all_blocks = F.pmod(F.hash("doc"), blocks), F.sequence(F.lit(0), blocks - 1)
+    dealt = lists.join(classes.select("doc", "marks"), "doc").select("pair", "doc", "own", "main", "marks", mine.alias("mine"), all_blocks.alias("all"))
+    rows = dealt.where("own != main").withColumns({"i": F.col("mine"), "j": F.explode("all"), "row": F.lit(True)})
+    columns = dealt.withColumns({"i": F.explode("all"), "j": F.col("mine"), "row": F.lit(False)})
+    kind = classes.schema["doc"].dataType.simpleString()
+    return rows.unionByName(columns).groupBy("pair", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32, agree: int = 12) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs``.
 
     Documents are linked when the Jaccard similarity of their shingle sets is at least ``percent`` / 100, and
@@ -123,34 +183,36 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, coordinates: int =
     texts have no shingles and stand alone, and so does a row without a doc_id, whose component_id is null.
     Rows that share a doc_id come back each, with the smallest component that any of them belongs to.
 
-    Each link is found with a chance that depends on ``coordinates`` and ``agree``: at similarity 0.75 the
-    defaults miss one in 600,000, and fewer above. No pair is reported that is not confirmed on the full sets.
+    Documents are posted under the first ``posted`` coordinates of their signatures, of which a pair must share
+    ``agree``. At similarity 0.75 this and the comparison of whole signatures miss one link in 400,000, and fewer
+    above. No pair is linked that is not confirmed on the full sets.
     """
-    sketched = stored(sketch(docs, coordinates))
+    sketched = stored(sketch(docs, posted))
     sets = sketched.where("same is not null and doc_id is not null")
     classes = stored(
-        sets.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"))
+        sets.groupBy("same").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("minima").alias("minima"), F.first("marks").alias("marks"))
     )
-    lists = stored(postings(classes, coordinates, agree))
+    lists = stored(postings(classes, posted, agree))
     texts = docs.select("doc_id", "text").where("text is not null")
 
     heads = stored(lists.groupBy("pair").agg(F.min("doc").alias("b")))
     stars = lists.join(heads, "pair").where("doc > b").select(F.col("doc").alias("a"), "b").distinct()
-    links = stored(confirmed(stars, classes, texts, agree, percent))
+    links = stored(confirmed(stars, classes, texts, percent))
     groups = stored(connected_components(links))
 
     # What the first meeting left apart: members of a list outside its largest group meet all others.
     member = lists.join(groups, lists["doc"] == groups["node"], "left").select("pair", "doc", F.coalesce("component", "doc").alias("own"))
     member = stored(member)
     counts = member.groupBy("pair", "own").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("pair").agg(F.max(F.struct("n", "own")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    largest = stored(largest.where("groups > 1").select("pair", F.col("top.own").alias("main")))
-    open_lists = stored(member.join(largest, "pair"))
-    x, y = open_lists.where("own != main").alias("x"), open_lists.alias("y")
-    apart = (F.col("x.own") != F.col("y.own")) & ((F.col("y.own") == F.col("y.main")) | (F.col("x.doc") > F.col("y.doc")))
-    rest = x.join(y, (F.col("x.pair") == F.col("y.pair")) & apart)
-    rest = rest.select(F.greatest("x.doc", "y.doc").alias("a"), F.least("x.doc", "y.doc").alias("b")).distinct()
-    links = links.unionByName(stored(confirmed(rest, classes, texts, agree, percent)))
+    largest = counts.groupBy("pair").agg(
+        F.max(F.struct("n", "own")).alias("top"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n")
+    )
+    largest = stored(largest.where("groups > 1").select("pair", F.col("top.own").alias("main"), "n"))
+    unfinished = stored(member.join(largest, "pair"))
+    rest = _pairs_in_short_lists(unfinished.where(F.col("n") <= SHORT))
+    rest = rest.unionByName(_pairs_in_long_lists(unfinished.where(F.col("n") > SHORT), classes))
+    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = links.unionByName(stored(confirmed(rest, classes, texts, percent)))
 
     again = sets.join(classes.select("same", "doc"), "same").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     groups = connected_components(links)
