@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm.decontamination import mark_contaminated
+from filmlake.llm.language import identify
 from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
+from filmlake.llm.neighbours import nearest
 from filmlake.llm.quality import classify
 from filmlake.llm.shared import read_table
 
@@ -41,3 +43,17 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     out = mark_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     found = [f"found.{c}" for c in ("n_words", "n_hit", "n_items", "items_sha256")]
     return out.select("doc_id", *found, (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the documents; the rest is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    out = identify(docs.withColumn("held_out", held_out), docs.where(~held_out))
+    return out.select("doc_id", "held_out", "language.lang_pred", "language.score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest(vectors.where("vec_id % 20 = 0"), vectors)
