@@ -11,6 +11,7 @@ from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.neighbours import nearest
+from filmlake.llm.ngram_model import score
 from filmlake.llm.quality import classify
 from filmlake.llm.shared import read_table
 
@@ -57,3 +58,11 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every 20th one."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is under a language model learned from six sevenths of the documents."""
+    docs = read_table(spark, folder, "documents")
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out")
+    return score(docs, part != 2, part == 5).select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
