@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.shared import stored
 
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 END = np.uint64(xxhash.xxh64_intdigest(b""))
 #: Steps per doubling in which ratios of chances are counted for learning the weights.
 FINE = 8
