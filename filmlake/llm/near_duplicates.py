@@ -10,8 +10,8 @@ in proportion to the input:
   ``coordinates - agree + 1`` pairs of each document. Documents are posted under these only, so the long lists of
   passages that many documents share are skipped;
 * inside a list, every document first meets the smallest one only. Lists whose documents are thereby linked are
-  finished; in the others, documents outside the largest group meet the rest. Long lists do so in tiles, which
-  compare signatures as matrices and return only the pairs that agree.
+  finished; in the others, documents outside the largest group meet the rest. They do so in tasks that compare
+  signatures as matrices and return only the pairs that agree; long lists are cut into tiles.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ WORDS = 5
 #: Length of a signature, and in how many places two of them must agree before full sets are compared. At
 #: similarity 0.75 one pair in a million agrees in fewer.
 COORDINATES, ALIKE = 128, 72
-#: Lists up to this length pair their documents by a join; longer ones in tiles of ``TILE`` times ``TILE``.
-SHORT, TILE = 50, 2000
+#: Lists up to ``TILE`` long are compared ``LOT`` rows at a time; longer ones in tiles of ``TILE`` times ``TILE``.
+TILE, LOT = 2000, 10_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,38 +141,42 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
     return likely.join(x, "a").join(y, "b").where(similar("x", "y")).select("a", "b")
 
 
-def _pairs_in_short_lists(lists: DataFrame) -> DataFrame:
-    """(a, b): documents outside the largest group of their list with those of other groups."""
-    x, y = lists.where("own != main").alias("x"), lists.alias("y")
-    apart = (F.col("x.own") != F.col("y.own")) & ((F.col("y.own") == F.col("y.main")) | (F.col("x.doc") > F.col("y.doc")))
-    return x.join(y, (F.col("x.pair") == F.col("y.pair")) & apart).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-
-
-def _pairs_in_long_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
-    """The same for long lists, but only pairs with alike signatures: others never become rows."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        own = tile["own"].combine_chunks().dictionary_encode().indices.to_numpy()
-        rows = tile["row"].to_numpy()
-        x, y, marks = np.flatnonzero(rows), np.flatnonzero(~rows), _marks(tile["marks"].to_pylist())
-        below, a, b = marks[y], [], []
-        for i in x:
-            near = y[np.count_nonzero(below == marks[i], axis=1) >= ALIKE]
-            near = near[own[near] != own[i]]
-            a.append(np.full(len(near), i))
-            b.append(near)
-        if not len(x):
-            return tile.select(["doc", "doc"]).slice(0, 0).rename_columns(["a", "b"])
-        docs = tile["doc"].combine_chunks()
+def _alike_in_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
+    """(a, b): documents outside the largest group of their list with the alike ones of its other groups.
+
+    ``lists`` has pair, doc, its group own, the largest group main and the length n. Unlike pairs never become rows.
+    """
+
+    def compare(lot: pa.Table) -> pa.Table:
+        lot = lot.sort_by("pair").combine_chunks()
+        own = lot["own"].combine_chunks().dictionary_encode().indices.to_numpy()
+        pair, row, marks = lot["pair"].to_numpy(), lot["row"].to_numpy(zero_copy_only=False), _marks(lot["marks"].to_pylist())
+        edges = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1], [True])))
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for start, end in zip(edges, edges[1:]):
+            y = start + np.flatnonzero(~row[start:end])
+            below = marks[y]
+            for i in start + np.flatnonzero(row[start:end]):
+                near = y[np.count_nonzero(below == marks[i], axis=1) >= ALIKE]
+                near = near[own[near] != own[i]]
+                a.append(np.full(len(near), i))
+                b.append(near)
+        docs = lot["doc"]
         return pa.table({"a": pc.take(docs, pa.array(np.concatenate(a))), "b": pc.take(docs, pa.array(np.concatenate(b)))})
 
+    lots = lists.count() // LOT + 1
     blocks = F.ceil(F.col("n") / TILE).cast("int")
-    mine, all_blocks = F.pmod(F.hash("doc"), blocks), F.sequence(F.lit(0), blocks - 1)
-    dealt = lists.join(classes.select("doc", "marks"), "doc").select("pair", "doc", "own", "main", "marks", mine.alias("mine"), all_blocks.alias("all"))
+    lot = F.when(F.col("n") <= TILE, F.pmod(F.xxhash64("pair"), F.lit(lots))).otherwise(F.col("pair"))
+    dealt = lists.join(classes.select("doc", "marks"), "doc").select(
+        "pair", "doc", "own", "main", "marks", lot.alias("lot"), F.pmod(F.hash("doc"), blocks).alias("mine"),
+        F.sequence(F.lit(0), blocks - 1).alias("all"),
+    )
     rows = dealt.where("own != main").withColumns({"i": F.col("mine"), "j": F.explode("all"), "row": F.lit(True)})
     columns = dealt.withColumns({"i": F.explode("all"), "j": F.col("mine"), "row": F.lit(False)})
+    needed = ["lot", "i", "j", "pair", "doc", "own", "marks", "row"]
     kind = classes.schema["doc"].dataType.simpleString()
-    return rows.unionByName(columns).groupBy("pair", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    both = rows.select(needed).unionByName(columns.select(needed))
+    return both.groupBy("lot", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32, agree: int = 12) -> DataFrame:
@@ -209,8 +213,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32,
     )
     largest = stored(largest.where("groups > 1").select("pair", F.col("top.own").alias("main"), "n"))
     unfinished = stored(member.join(largest, "pair"))
-    rest = _pairs_in_short_lists(unfinished.where(F.col("n") <= SHORT))
-    rest = rest.unionByName(_pairs_in_long_lists(unfinished.where(F.col("n") > SHORT), classes))
+    rest = _alike_in_lists(unfinished, classes)
     rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = links.unionByName(stored(confirmed(rest, classes, texts, percent)))
 
