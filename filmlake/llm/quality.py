@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +27,11 @@ WIDTH = 1 << 20
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+@lru_cache(1 << 17)
+def _number(feature: str) -> int:
+    return crc32(feature.encode("utf-8", "replace")) % WIDTH
+
+
 def features(text: str | None) -> np.ndarray:
     """Feature numbers of a text: its distinct lower-cased words, their stems and a few facts about its shape."""
     text = text or ""
@@ -44,7 +50,7 @@ def features(text: str | None) -> np.ndarray:
     }
     distinct = {w.lower() for w in set(words)}
     found = shape | distinct | {f"{w[:5]}-" for w in distinct if len(w) > 5}
-    return np.unique(np.fromiter((crc32(w.encode("utf-8", "replace")) % WIDTH for w in found), np.int32, len(found)))
+    return np.unique(np.fromiter(map(_number, found), np.int32, len(found)))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> SparseSoftmax:
@@ -67,10 +73,6 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> SparseSof
     return fit([(k, f, np.ones(len(f))) for k, f in zip(got["kind"], found)], CLASSES, WIDTH, rate=1.0, l1=2.5, passes=6)
 
 
-def _shrunk(total: str, docs: str, mean: str, strength: str):
-    return (F.col(total) + F.col(strength) * F.col(mean)) / (F.col(docs) + F.col(strength))
-
-
 def _strength(groups: DataFrame, by: list[str], mean: str) -> DataFrame:
     """How many documents the prior counts for, by the method of moments over groups with 2 documents or more.
 
@@ -108,18 +110,14 @@ def path_odds(scored: DataFrame) -> DataFrame:
     return stored(paths.select("host", "path", (rate / (1 - rate) * ((1 - mean) / mean)).alias("factor")))
 
 
-def classify(
-    docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", sample: int = 12_000, least: float = 0.5
-) -> DataFrame:
-    """``docs`` with a column ``judged``: chances good, poor and toxic of the text alone, the factor of its site,
-    the final score (chance that the document is good) and kept (score of at least ``least``).
+def judge_texts(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> DataFrame:
+    """``docs`` with a column ``judged``: the chances good, poor and toxic of each text alone.
 
-    Every row of ``docs`` comes back once, with all its columns. Null and empty texts are judged by their shape
-    (no words). Without labels nothing is known, and every document is kept with score 1.
+    Every row comes back once with all its columns. Null and empty texts are judged by their shape (no words).
+    Without labels nothing is known, and every text is good.
     """
-    if labels.where("toxic is not null or quality is not null").isEmpty():
-        nothing = F.struct(*[F.lit(v).alias(n) for n, v in (("good", 1.0), ("poor", 0.0), ("toxic", 0.0), ("factor", 1.0), ("score", 1.0), ("kept", True))])
-        return docs.withColumn("judged", nothing)
+    if labels.where("toxic = 1 or quality in (0, 1)").isEmpty():
+        return docs.withColumn("judged", F.struct(*[F.lit(float(c == "good")).alias(c) for c in CLASSES]))
     model = train(docs, labels, sample)
     weights = {i: model.weights[i] / model.temperature for i in np.flatnonzero(model.weights.any(axis=1)).tolist()}
 
@@ -128,10 +126,19 @@ def classify(
         none = np.zeros(len(CLASSES))
         for texts in batches:
             logits = np.array([sum((weights[i] for i in features(t).tolist() if i in weights), none) for t in texts])
+            logits = logits.reshape(-1, len(CLASSES))
             e = np.exp(logits - logits.max(axis=1, keepdims=True))
             yield pd.DataFrame(e / e.sum(axis=1, keepdims=True), columns=CLASSES)
 
-    judged = docs.withColumn("judged", chances("text"))
+    return docs.withColumn("judged", chances("text"))
+
+
+def weigh_sites(judged: DataFrame, host: str = "source", path: str = "lang", least: float = 0.5) -> DataFrame:
+    """``judged`` rows with factor, score and kept added to their column ``judged``.
+
+    factor is what the site changes the odds by, score the chance that the document is good, and kept says whether
+    it is at least ``least``. ``judged`` is read twice, so it should be a stored table.
+    """
     sites = path_odds(judged.select(F.col(host).alias("host"), F.col(path).alias("path"), F.col("judged.good").alias("good")))
     sites = sites.select(F.struct("host", "path").alias("site"), "factor")
     p = F.least(F.greatest(F.col("judged.good"), F.lit(1e-9)), F.lit(1 - 1e-9))
@@ -140,4 +147,4 @@ def classify(
     joined = judged.join(sites, F.struct(F.col(host).alias("host"), F.col(path).alias("path")) == F.col("site"), "left")
     return joined.withColumn(
         "judged", F.struct("judged.*", "factor", score.alias("score"), (score >= least).alias("kept"))
-    ).select(*docs.columns, "judged")
+    ).select(*judged.columns)

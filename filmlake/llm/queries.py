@@ -12,14 +12,14 @@ from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.neighbours import nearest
 from filmlake.llm.ngram_model import score
-from filmlake.llm.quality import classify
-from filmlake.llm.shared import read_table
+from filmlake.llm.quality import judge_texts, weigh_sites
+from filmlake.llm.shared import read_table, stored
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Chances that each document is good, poor or toxic, its score after weighing its site, and the verdict."""
-    judged = classify(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return judged.select("doc_id", "judged.*")
+    judged = judge_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return weigh_sites(stored(judged.drop("text"))).select("doc_id", "judged.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
