@@ -14,13 +14,14 @@ from filmlake.llm.decontamination import mark_contaminated
 from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
-from filmlake.llm.quality import classify
+from filmlake.llm.quality import judge_texts, weigh_sites
 from filmlake.llm.shared import read_table, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts: neither poor nor toxic."""
-    return classify(docs, read_table(spark, folder, "labels")).where("judged.kept").select(*docs.columns)
+    judged = stored(judge_texts(docs, read_table(spark, folder, "labels")))
+    return weigh_sites(judged).where("judged.kept").select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
