@@ -315,6 +315,16 @@ def releases_per_month(spark: SparkSession, src_dir: str) -> DataFrame:
     return cross_catalog.releases_per_month(_regional(spark, src_dir))
 
 
+def releases_by_month_and_year(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Regional releases and their mean gross in each month of each year."""
+    return cross_catalog.releases_by_month_and_year(_regional(spark, src_dir))
+
+
+def values_not_in_parent(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Raw key values without a parent by SQL's NOT IN rules, before modelling drops them."""
+    return checks.values_not_in_parent(RawTables(spark, src_dir))
+
+
 def mean_actor_height(spark: SparkSession, src_dir: str) -> DataFrame:
     """Performers, performers with a height, and mean height per job label."""
     return cross_catalog.mean_actor_height(_regional(spark, src_dir))

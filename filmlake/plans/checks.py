@@ -11,6 +11,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.normalize import not_in
 from filmlake.operators.quality import (
     approx_profile,
     column_values,
@@ -154,6 +155,31 @@ def check_dependency(cs: Catalogs) -> DataFrame:
     )
 
 
+#: Raw child and parent columns whose values should exist in the parent table.
+RAW_RELATIONS = (
+    ("title_principals.nconst", "name_basics.nconst"),
+    ("title_principals.tconst", "title_basics.tconst"),
+    ("title_crew.tconst", "title_basics.tconst"),
+    ("title_ratings.tconst", "title_basics.tconst"),
+    ("regional_actresses.Debut_aslead_role", "regional_films.Title"),
+    ("regional_films.Title", "regional_actresses.Debut_aslead_role"),
+)
+
+
+def values_not_in_parent(raw) -> DataFrame:
+    """Raw values that SQL's NOT IN finds missing in their parent table, with their child rows.
+
+    One NULL among the parent values leaves a relation without rows; an empty parent lists every child value.
+    """
+    parts = []
+    for child, parent in RAW_RELATIONS:
+        (child_table, child_key), (parent_table, parent_key) = child.split("."), parent.split(".")
+        missing = not_in(raw.table(child_table).select(child_key), child_key, raw.table(parent_table).select(parent_key), parent_key)
+        counted = missing.groupBy(F.col(child_key).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
+        parts.append(counted.select(F.lit(child).alias("child"), F.lit(parent).alias("parent"), "value", "n_rows"))
+    return union_all(parts)
+
+
 def catalog_integrity_report(cs: Catalogs) -> DataFrame:
     """Pass or fail, with a violation count, for every key and foreign-key claim of both catalogues."""
     pk = check_primary_key(cs).select(

@@ -3,10 +3,10 @@ reconciliation of director spellings across the two catalogues."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph import compact_ids, connected_components, distances_from
+from filmlake.operators.graph import compact_ids, connected_components, distances_from, join_hot
 from filmlake.operators.normalize import explode_list
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
@@ -72,24 +72,40 @@ def collaboration_components(cat: TitleCatalog) -> DataFrame:
         F.col("person").alias("nConst"), "component"
     )
     labels = members.groupBy("component").agg(F.min("nConst").alias("smallest"), F.count(F.lit(1)).alias("size"))
-    return members.join(labels, "component").select(
+    return join_hot(members, labels, "component").select(
         "nConst", F.col("smallest").alias("component"), F.col("size").cast("long").alias("size")
     )
 
 
-def _name_key(c) -> F.Column:
-    """Comparison form of a person's name: lower case, letters and digits only."""
-    return F.regexp_replace(F.lower(F.btrim(c)), r"[^\p{L}\p{N}]", "")
+def _words(c: Column) -> Column:
+    """Lower-cased words of a name, without marks."""
+    return F.filter(F.split(F.lower(c), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def director_name_reconciliation(cat: TitleCatalog, reg: RegionalCatalog, min_similarity: float = 0.0) -> DataFrame:
+def _likeness(a: Column, b: Column) -> Column:
+    """1 - edit distance / longer length of two names without white space and marks."""
+    longer = F.greatest(F.length(a), F.length(b))
+    return F.when(longer == 0, F.lit(0.0)).otherwise(1.0 - F.levenshtein(a, b) / longer)
+
+
+def _same_with_initials(a: Column, b: Column) -> Column:
+    """Whether two lists of words end alike and differ only in that one abbreviates the first word."""
+    x, y = F.get(a, F.lit(0)), F.get(b, F.lit(0))
+    short = (F.length(x) == 1) | (F.length(y) == 1)
+    last = F.element_at(F.when(F.size(a) > 1, a), -1) == F.element_at(F.when(F.size(b) > 1, b), -1)
+    return F.coalesce(short & last & (F.left(x, F.lit(1)) == F.left(y, F.lit(1))), F.lit(False))
+
+
+def director_name_reconciliation(cat: TitleCatalog, reg: RegionalCatalog, min_similarity: float = 0.75) -> DataFrame:
     """For each regional director spelling, the catalogue director name it most likely denotes.
 
     Candidates are only the catalogue directors of the same film, matched on exact title and year, so
     the work grows with the films, not with the product of two name lists. Per (regional, catalogue)
     name pair: n_films = films both are credited on, similarity = 1 - edit distance / longer length over
-    the normalised names (lower case, letters and digits only). The best candidate per regional spelling
-    has most shared films, then highest similarity; ``exact`` tells whether the normalised names agree.
+    the normalised names (lower case, letters and digits only), in the given or in alphabetical word order.
+    An initial for the first name counts as a similarity of 0.9. The best candidate per regional spelling is
+    exact, then most similar, then has most shared films; ``exact`` tells whether the normalised names agree.
+    When no candidate reaches ``min_similarity``, the catalogue name and what describes it are NULL.
     """
     films = reg.raw.regional_films.where(F.col("Director").isNotNull()).select(
         F.col("Title").alias("title"), F.col("Year").cast("long").alias("year"), "Director"
@@ -108,17 +124,20 @@ def director_name_reconciliation(cat: TitleCatalog, reg: RegionalCatalog, min_si
         .distinct()
     )
     pairs = reg_names.join(cat_names, ["title", "year"])
-    ka, kb = _name_key(F.col("regionalDirector")), _name_key(F.col("catalogDirector"))
-    longer = F.greatest(F.length(ka), F.length(kb))
+    wa, wb = _words(F.col("regionalDirector")), _words(F.col("catalogDirector"))
+    ka, kb = F.array_join(wa, ""), F.array_join(wb, "")
+    sorted_likeness = _likeness(F.array_join(F.array_sort(wa), ""), F.array_join(F.array_sort(wb), ""))
+    likeness = F.greatest(_likeness(ka, kb), sorted_likeness, F.when(_same_with_initials(wa, wb), 0.9).otherwise(0.0))
     scored = (
         pairs.groupBy("regionalDirector", "catalogDirector")
         .agg(F.count(F.lit(1)).alias("n_films"))
-        .withColumn("similarity", F.when(longer == 0, F.lit(0.0)).otherwise(1.0 - F.levenshtein(ka, kb) / longer))
+        .withColumn("similarity", likeness)
         .withColumn("exact", ka == kb)
     )
-    best = F.max(F.struct("n_films", "similarity", "exact", "catalogDirector")).alias("b")
+    fits = F.col("similarity") >= min_similarity
+    best = F.max(F.when(fits, F.struct("exact", "similarity", "n_films", "catalogDirector"))).alias("b")
     top = scored.groupBy("regionalDirector").agg(best, F.count(F.lit(1)).alias("n_candidates"))
-    out = top.select(
+    return top.select(
         "regionalDirector",
         F.col("b.catalogDirector").alias("catalogDirector"),
         F.col("b.n_films").cast("long").alias("n_films"),
@@ -126,4 +145,3 @@ def director_name_reconciliation(cat: TitleCatalog, reg: RegionalCatalog, min_si
         F.col("n_candidates").cast("long").alias("n_candidates"),
         F.col("b.exact").alias("exact"),
     )
-    return out.where(F.col("similarity") >= F.lit(min_similarity))

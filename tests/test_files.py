@@ -108,3 +108,13 @@ def test_raw_tables_may_be_plain_folders(spark, scratch):
     src.write.parquet(os.path.join(scratch, "title_ratings"))
     back = read_table(spark, scratch, "title_ratings")
     assert multiset_difference(src, back).first()["n_mismatched"] == 0
+
+
+def test_field_count_handles_long_quoted_values(spark):
+    from pyspark.sql import functions as F
+
+    from filmlake.sources.csv_files import field_count
+
+    long = "x," * 50_000
+    rows = [(f'1,"{long}",2',), ('1,"a ""b"", c",2',), ("1",)]
+    assert [r[0] for r in spark.createDataFrame(rows, "line string").select(field_count(F.col("line"))).collect()] == [3, 3, 1]

@@ -90,7 +90,7 @@ def test_director_name_reconciliation(spark):
         title_basics=[title("tt1", primary="Road", start=1999), title("tt2", primary="Sea", start=2001)],
         title_crew=[("tt1", "nm1,nm2", "\\N"), ("tt2", "nm3", "\\N")],
         regional_films=[
-            film("Road", year=1999, director=" halvi selden, Kali Yardo"),
+            film("Road", year=1999, director=" halvi selden, Kali Yardo,Selden Halvi,Somebody Else"),
             film("Sea", year=2001, director="O. Lomax"),
             film("Sea", year=1990, director="Nobody Here"),
         ],
@@ -100,6 +100,8 @@ def test_director_name_reconciliation(spark):
     assert out["Kali Yardo"]["catalogDirector"] == "Kalli Yardo" and not out["Kali Yardo"]["exact"]
     assert out["Kali Yardo"]["n_candidates"] == 2
     assert out["O. Lomax"]["catalogDirector"] == "Osta Lomax"
+    assert out["Selden Halvi"]["catalogDirector"] == "Halvi Selden"
+    assert out["Somebody Else"]["catalogDirector"] is None and out["Somebody Else"]["n_candidates"] == 2
     # The 1990 film matches no catalogue title, so its director has no candidate at all.
     assert "Nobody Here" not in out
 
@@ -131,3 +133,33 @@ def test_oldest_title_cast_bound_keeps_exact_rows(spark):
         (1910, "tt2", "nm1", "Ann"), (1920, "tt3", "nm1", "Ann"),
     ]
     assert len(reports.oldest_title_cast(cat, k=10).collect()) == 3
+
+
+def test_releases_by_month_and_year(spark):
+    from helpers import film
+
+    from filmlake.plans.cross_catalog import releases_by_month_and_year
+    from filmlake.plans.regional_catalog import RegionalCatalog
+
+    rows = [film("A", 2000, month="JAN", gross=2.0), film("B", 2000, month="Jan", gross=None), film("C", 2000, month="MM"), film("D", 2001, month="JAN", gross=None)]
+    got = releases_by_month_and_year(RegionalCatalog(Raw(spark, regional_films=rows))).orderBy("year").collect()
+    assert [tuple(r) for r in got] == [(2000, 1, 2, 2.0), (2001, 1, 1, None)]
+
+
+def test_values_not_in_parent_follow_null_rules(spark):
+    from helpers import film
+
+    from filmlake.plans.checks import values_not_in_parent
+
+    raw = Raw(
+        spark,
+        title_basics=[title("tt1")],
+        title_ratings=[("tt1", 5.0, 9), ("tt2", 5.0, 9), ("tt2", 6.0, 10)],
+        regional_films=[film("Road")],
+        regional_actresses=[("Ann", 170, "Sea"), ("Bo", 160, None)],
+    )
+    got = {tuple(r) for r in values_not_in_parent(raw).collect()}
+    assert got == {
+        ("title_ratings.tconst", "title_basics.tconst", "tt2", 2),
+        ("regional_actresses.Debut_aslead_role", "regional_films.Title", "Sea", 1),
+    }
