@@ -34,7 +34,7 @@ from filmlake.operators.graph import connected_components
 WORDS = 5
 #: Length of a signature, and in how many places two of them must agree before full sets are compared. At
 #: similarity 0.75 one pair in a million agrees in fewer.
-COORDINATES, ALIKE = 128, 72
+COORDINATES, ALIKE = 256, 158
 #: Lists up to ``TILE`` long are compared ``LOT`` rows at a time; longer ones in tiles of ``TILE`` times ``TILE``.
 TILE, LOT = 2000, 10_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
