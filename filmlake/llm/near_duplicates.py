@@ -9,9 +9,10 @@ in proportion to the input:
 * prefix: two signatures that agree in ``agree`` of ``coordinates`` places must agree in one of the rarest
   ``coordinates - agree + 1`` pairs of each document. Documents are posted under these only, so the long lists of
   passages that many documents share are skipped;
-* inside a list, every document first meets the smallest one only. Lists whose documents are thereby linked are
-  finished; in the others, documents outside the largest group meet the rest. They do so in tasks that compare
-  signatures as matrices and return only the pairs that agree; long lists are cut into tiles.
+* only links between groups that are still apart matter. Inside a list, every document first meets the smallest one
+  only. Then documents outside the list's largest group meet the one most like them, and at last all that are alike
+  and still in other groups. The last two steps run in tasks that compare signatures as matrices and return only the
+  pairs that agree, each from one of the lists that it shares; long lists are cut into tiles.
 """
 
 from __future__ import annotations
@@ -122,11 +123,15 @@ def alike(x: pd.Series, y: pd.Series) -> pd.Series:
     return pd.Series(np.count_nonzero(_marks(x) == _marks(y), axis=1) >= ALIKE)
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose signatures are alike and whose full sets are similar enough."""
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and signatures allow for enough similarity."""
     left, right = (classes.select("doc", "n_shingles", "marks").toDF(k, f"n_{k}", f"m_{k}") for k in "ab")
     sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    likely = stored(pairs.join(left, "a").join(right, "b").where(sizes).where(alike("m_a", "m_b")).select("a", "b"))
+    return pairs.join(left, "a").join(right, "b").where(sizes).where(alike("m_a", "m_b")).select("a", "b")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -138,45 +143,77 @@ def confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: i
         return pd.Series([test(s, t) for s, t in zip(x, y)], dtype=bool)
 
     x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
-    return likely.join(x, "a").join(y, "b").where(similar("x", "y")).select("a", "b")
+    return stored(stored(pairs).join(x, "a").join(y, "b").where(similar("x", "y")).select("a", "b"))
+
+
+def _unfinished(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists whose documents lie in several groups, with each one's group own, the largest group main and length n."""
+    member = lists.join(groups, lists["doc"] == groups["node"], "left")
+    member = stored(member.select("pair", "doc", F.coalesce("component", "doc").alias("own")))
+    counts = member.groupBy("pair", "own").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("pair").agg(
+        F.max(F.struct("n", "own")).alias("top"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n")
+    )
+    largest = stored(largest.where("groups > 1").select("pair", F.col("top.own").alias("main"), "n"))
+    return stored(member.join(largest, "pair"))
 
 
-def _alike_in_lists(lists: DataFrame, classes: DataFrame) -> DataFrame:
-    """(a, b): documents outside the largest group of their list with the alike ones of its other groups.
+def _alike_in_lists(lists: DataFrame, classes: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """(a, b): documents outside the largest group of their list with alike ones of its other groups.
 
-    ``lists`` has pair, doc, its group own, the largest group main and the length n. Unlike pairs never become rows.
+    ``lists`` comes from ``_unfinished``. With ``nearest``, each document meets at most two others of a list or tile:
+    the most alike one inside the largest group and the most alike one outside. Else it meets all, and each pair
+    comes from the first list that both documents share. Other pairs never become rows.
     """
 
     def compare(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("pair").combine_chunks()
         own = lot["own"].combine_chunks().dictionary_encode().indices.to_numpy()
-        pair, row, marks = lot["pair"].to_numpy(), lot["row"].to_numpy(zero_copy_only=False), _marks(lot["marks"].to_pylist())
+        pair, size, docs = (lot[c].to_numpy() for c in ("pair", "n_shingles", "doc"))
+        row, outside = (lot[c].to_numpy(zero_copy_only=False) for c in ("row", "outside"))
+        marks = _marks(lot["marks"].to_pylist())
         edges = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1], [True])))
         a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for start, end in zip(edges, edges[1:]):
             y = start + np.flatnonzero(~row[start:end])
             below = marks[y]
             for i in start + np.flatnonzero(row[start:end]):
-                near = y[np.count_nonzero(below == marks[i], axis=1) >= ALIKE]
-                near = near[own[near] != own[i]]
+                agree = np.count_nonzero(below == marks[i], axis=1)
+                fits = np.flatnonzero(agree >= ALIKE)
+                near, agree = y[fits], agree[fits]
+                apart = own[near] != own[i]
+                apart &= 100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])
+                near, agree = near[apart], agree[apart]
+                if nearest:
+                    sides = (np.flatnonzero(outside[near] == side) for side in (False, True))
+                    near = near[[side[agree[side].argmax()] for side in sides if len(side)]]
+                elif len(near):
+                    # Two documents outside the largest group meet twice, once from either side.
+                    near = near[~outside[near] | (docs[near] < docs[i])]
+                    mine = set(lot["lists"][i].as_py())
+                    theirs = lot["lists"].take(pa.array(near)).to_pylist()
+                    near = near[np.array([min(mine.intersection(t)) == pair[i] for t in theirs], bool)]
                 a.append(np.full(len(near), i))
-                b.append(near)
-        docs = lot["doc"]
-        return pa.table({"a": pc.take(docs, pa.array(np.concatenate(a))), "b": pc.take(docs, pa.array(np.concatenate(b)))})
+                b.append(near.astype(np.int64))
+        return pa.table({k: pc.take(lot["doc"], pa.array(np.concatenate(v))) for k, v in (("a", a), ("b", b))})
 
     lots = lists.count() // LOT + 1
     blocks = F.ceil(F.col("n") / TILE).cast("int")
     lot = F.when(F.col("n") <= TILE, F.pmod(F.xxhash64("pair"), F.lit(lots))).otherwise(F.col("pair"))
-    dealt = lists.join(classes.select("doc", "marks"), "doc").select(
-        "pair", "doc", "own", "main", "marks", lot.alias("lot"), F.pmod(F.hash("doc"), blocks).alias("mine"),
-        F.sequence(F.lit(0), blocks - 1).alias("all"),
+    known = classes.select("doc", "marks", "n_shingles")
+    known = known.withColumn("lists", F.array().cast("array<bigint>")) if nearest else known.join(
+        lists.groupBy("doc").agg(F.collect_set("pair").alias("lists")), "doc"
+    )
+    dealt = lists.join(known, "doc").select(
+        "pair", "doc", "own", "marks", "n_shingles", "lists", (F.col("own") != F.col("main")).alias("outside"),
+        lot.alias("lot"), F.pmod(F.hash("doc"), blocks).alias("mine"), F.sequence(F.lit(0), blocks - 1).alias("all"),
     )
-    rows = dealt.where("own != main").withColumns({"i": F.col("mine"), "j": F.explode("all"), "row": F.lit(True)})
+    rows = dealt.where("outside").withColumns({"i": F.col("mine"), "j": F.explode("all"), "row": F.lit(True)})
     columns = dealt.withColumns({"i": F.explode("all"), "j": F.col("mine"), "row": F.lit(False)})
-    needed = ["lot", "i", "j", "pair", "doc", "own", "marks", "row"]
+    both = rows.unionByName(columns).drop("mine", "all")
     kind = classes.schema["doc"].dataType.simpleString()
-    both = rows.select(needed).unionByName(columns.select(needed))
-    return both.groupBy("lot", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    found = both.groupBy("lot", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32, agree: int = 12) -> DataFrame:
@@ -201,21 +238,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32,
 
     heads = stored(lists.groupBy("pair").agg(F.min("doc").alias("b")))
     stars = lists.join(heads, "pair").where("doc > b").select(F.col("doc").alias("a"), "b").distinct()
-    links = stored(confirmed(stars, classes, texts, percent))
-    groups = stored(connected_components(links))
-
-    # What the first meeting left apart: members of a list outside its largest group meet all others.
-    member = lists.join(groups, lists["doc"] == groups["node"], "left").select("pair", "doc", F.coalesce("component", "doc").alias("own"))
-    member = stored(member)
-    counts = member.groupBy("pair", "own").agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.groupBy("pair").agg(
-        F.max(F.struct("n", "own")).alias("top"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("n")
-    )
-    largest = stored(largest.where("groups > 1").select("pair", F.col("top.own").alias("main"), "n"))
-    unfinished = stored(member.join(largest, "pair"))
-    rest = _alike_in_lists(unfinished, classes)
-    rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.unionByName(stored(confirmed(rest, classes, texts, percent)))
+    links = confirmed(likely(stars, classes, percent), texts, percent)
+    for nearest in (True, False):
+        apart = _unfinished(lists, stored(connected_components(links)))
+        links = links.unionByName(confirmed(_alike_in_lists(apart, classes, percent, nearest), texts, percent))
 
     again = sets.join(classes.select("same", "doc"), "same").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     groups = connected_components(links)
