@@ -10,9 +10,10 @@ in proportion to the input:
   ``coordinates - agree + 1`` pairs of each document. Documents are posted under these only, so the long lists of
   passages that many documents share are skipped;
 * only links between groups that are still apart matter. Inside a list, every document first meets the smallest one
-  only. Then documents outside the list's largest group meet the one most like them, and at last all that are alike
-  and still in other groups. The last two steps run in tasks that compare signatures as matrices and return only the
-  pairs that agree, each from one of the lists that it shares; long lists are cut into tiles.
+  only. Then documents outside the list's largest group meet the one most like them, and at last all that are still in
+  other groups. The last two steps run in tasks that compare signatures as matrices and return only the pairs that
+  agree; long lists are cut into tiles. The last step also compares the sets themselves there (those of more than
+  ``SAMPLE`` shingles by their smallest hashes), so thousands of documents that are nearly similar make no pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ WORDS = 5
 COORDINATES, ALIKE = 256, 158
 #: Lists up to ``TILE`` long are compared ``LOT`` rows at a time; longer ones in tiles of ``TILE`` times ``TILE``.
 TILE, LOT = 2000, 10_000
+#: Hashes of a set that travel to the last comparison. Larger sets are estimated from them, with 8 points of leeway:
+#: six standard errors.
+SAMPLE, LEEWAY = 1024, 8
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,6 +71,27 @@ def signature(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def smallest(text: str | None) -> bytes:
+    """The ``SAMPLE`` smallest 32-bit shingle hashes of a text, in order."""
+    hashes = shingles(text)
+    return np.sort((hashes ^ (hashes >> np.uint64(32))).astype(np.uint32))[:SAMPLE].tobytes()
+
+
+def close(one: bytes, others: list[bytes], percent: int) -> np.ndarray:
+    """Which of ``others`` may have the similarity ``percent`` to ``one``; all come from ``smallest`` and hold hashes."""
+    x, y = np.frombuffer(one, np.uint32), np.frombuffer(b"".join(others), np.uint32)
+    sizes = np.array([len(o) // 4 for o in others])
+    starts = np.cumsum(sizes) - sizes
+    top = np.uint32(0xFFFFFFFF)
+    # Both samples are complete up to the smaller of their last hashes; sets below the sample size are whole.
+    limit = np.minimum(np.where(sizes == SAMPLE, y[starts + sizes - 1], top), x[-1] if len(x) == SAMPLE else top)
+    seen = y <= np.repeat(limit, sizes)
+    shared = seen & (x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
+    both = np.add.reduceat(shared.astype(np.int64), starts)
+    union = np.searchsorted(x, limit, "right") + np.add.reduceat(seen.astype(np.int64), starts) - both
+    return 100 * both >= (percent - LEEWAY * (limit < top)) * union
+
+
 def sketch(docs: DataFrame, posted: int) -> DataFrame:
     """(doc_id, n_shingles, same, minima, marks), the last three null for empty sets.
 
@@ -158,18 +183,18 @@ def _unfinished(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(member.join(largest, "pair"))
 
 
-def _alike_in_lists(lists: DataFrame, classes: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _alike_in_lists(lists: DataFrame, classes: DataFrame, texts: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """(a, b): documents outside the largest group of their list with alike ones of its other groups.
 
     ``lists`` comes from ``_unfinished``. With ``nearest``, each document meets at most two others of a list or tile:
-    the most alike one inside the largest group and the most alike one outside. Else it meets all, and each pair
-    comes from the first list that both documents share. Other pairs never become rows.
+    the most alike one inside the largest group and the most alike one outside. Else it meets all whose sets are
+    close too. Other pairs never become rows.
     """
 
     def compare(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("pair").combine_chunks()
         own = lot["own"].combine_chunks().dictionary_encode().indices.to_numpy()
-        pair, size, docs = (lot[c].to_numpy() for c in ("pair", "n_shingles", "doc"))
+        pair, size = lot["pair"].to_numpy(), lot["n_shingles"].to_numpy()
         row, outside = (lot[c].to_numpy(zero_copy_only=False) for c in ("row", "outside"))
         marks = _marks(lot["marks"].to_pylist())
         edges = np.flatnonzero(np.concatenate(([True], pair[1:] != pair[:-1], [True])))
@@ -188,24 +213,27 @@ def _alike_in_lists(lists: DataFrame, classes: DataFrame, percent: int, nearest:
                     sides = (np.flatnonzero(outside[near] == side) for side in (False, True))
                     near = near[[side[agree[side].argmax()] for side in sides if len(side)]]
                 elif len(near):
-                    # Two documents outside the largest group meet twice, once from either side.
-                    near = near[~outside[near] | (docs[near] < docs[i])]
-                    mine = set(lot["lists"][i].as_py())
-                    theirs = lot["lists"].take(pa.array(near)).to_pylist()
-                    near = near[np.array([min(mine.intersection(t)) == pair[i] for t in theirs], bool)]
+                    near = near[close(lot["hashes"][i].as_py(), lot["hashes"].take(pa.array(near)).to_pylist(), percent)]
                 a.append(np.full(len(near), i))
                 b.append(near.astype(np.int64))
         return pa.table({k: pc.take(lot["doc"], pa.array(np.concatenate(v))) for k, v in (("a", a), ("b", b))})
 
+    @F.pandas_udf("binary")
+    def sampled(column: pd.Series) -> pd.Series:
+        return column.map(smallest)
+
     lots = lists.count() // LOT + 1
     blocks = F.ceil(F.col("n") / TILE).cast("int")
     lot = F.when(F.col("n") <= TILE, F.pmod(F.xxhash64("pair"), F.lit(lots))).otherwise(F.col("pair"))
     known = classes.select("doc", "marks", "n_shingles")
-    known = known.withColumn("lists", F.array().cast("array<bigint>")) if nearest else known.join(
-        lists.groupBy("doc").agg(F.collect_set("pair").alias("lists")), "doc"
-    )
+    if nearest:
+        known = known.withColumn("hashes", F.lit(b""))
+    else:
+        needed = texts.join(lists.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        hashes = needed.select(F.col("doc_id").alias("doc"), sampled("text").alias("hashes")).where("length(hashes) > 0")
+        known = known.join(stored(hashes), "doc")
     dealt = lists.join(known, "doc").select(
-        "pair", "doc", "own", "marks", "n_shingles", "lists", (F.col("own") != F.col("main")).alias("outside"),
+        "pair", "doc", "own", "marks", "n_shingles", "hashes", (F.col("own") != F.col("main")).alias("outside"),
         lot.alias("lot"), F.pmod(F.hash("doc"), blocks).alias("mine"), F.sequence(F.lit(0), blocks - 1).alias("all"),
     )
     rows = dealt.where("outside").withColumns({"i": F.col("mine"), "j": F.explode("all"), "row": F.lit(True)})
@@ -241,7 +269,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32,
     links = confirmed(likely(stars, classes, percent), texts, percent)
     for nearest in (True, False):
         apart = _unfinished(lists, stored(connected_components(links)))
-        links = links.unionByName(confirmed(_alike_in_lists(apart, classes, percent, nearest), texts, percent))
+        links = links.unionByName(confirmed(_alike_in_lists(apart, classes, texts, percent, nearest), texts, percent))
 
     again = sets.join(classes.select("same", "doc"), "same").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
     groups = connected_components(links)
