@@ -516,7 +516,6 @@ def upsert_ratings(spark: SparkSession, src_dir: str) -> DataFrame:
     store = TableStore(spark)
     rows = RawTables(spark, src_dir).title_ratings
     location = store.source_home("_merges", "ratings_current", src_dir.rstrip("/"))
-    store.point_table(TITLE_MODEL, "ratings_current", location, (merge.BUCKET,))
     return merge.merge_latest(
         store, TITLE_MODEL, "ratings_current", rows, "tconst", ["numVotes", "averageRating"],
         ["tconst", "averageRating", "numVotes"], path=location,

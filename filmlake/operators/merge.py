@@ -1,10 +1,10 @@
 """Keep one current row per key: reduce update rows by a "newest wins" order and merge them into a table.
 
-The stored table is partitioned into hash buckets of the key. A merge reads only the buckets its update
-rows touch (a partition filter on the bucket column), reduces old and new rows together, and overwrites just those buckets, so its cost follows
-the size of the update rather than the size of the table. The reduction is a max over a struct, which is
-associative, commutative and idempotent: applying the same rows again, in any order or batching, leaves
-the same table.
+Each merge reduces the stored rows and the update rows together, in one shuffle, and writes the result as the next
+version of the table. The version counts only once all its files are there, so a merge that is stopped at any point
+leaves the one before in force, and running it again loses and doubles nothing. The reduction is a max over a
+struct, which is associative, commutative and idempotent: applying the same rows again, in any order or batching,
+leaves the same table.
 """
 
 from __future__ import annotations
@@ -14,22 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.store import TableStore, require_checkpoint_dir
-
-BUCKET = "bucket"
+from filmlake.store import TableStore
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row that is largest by ``order`` (then by the remaining columns)."""
-    others = [c for c in df.columns if c != key and c not in order and c != BUCKET]
+    others = [c for c in df.columns if c != key and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in [*order, *others]])).alias("__best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in [*order, *others]])
 
 
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-
-
 def merge_latest(
     store: TableStore,
     namespace: str,
@@ -38,36 +32,16 @@ def merge_latest(
     key: str,
     order: Sequence[str],
     columns: Sequence[str],
-    buckets: int = 64,
     path: str | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into table ``namespace.name`` keeping the newest row per key; return the table.
 
-    New keys are inserted, existing keys keep whichever row is newer. ``path`` places the table's files
-    (default: the namespace folder).
+    New keys are inserted, existing keys keep whichever row is newer. ``path`` is the folder of the table's
+    versions (default: the namespace folder). One merge at a time may write to it.
     """
-    spark = updates.sparkSession
-    fresh = _bucketed(latest_per_key(updates.select(*columns), key, order), key, buckets)
-    fresh = fresh.select(*columns, BUCKET)
-    table = f"`{namespace}`.`{name}`"
-    location = path or store.path(namespace + ".db", name)
-    store.ensure_namespace(namespace)
-    store.register(namespace, name, location, (BUCKET,))
-    if not spark.catalog.tableExists(f"{namespace}.{name}"):
-        fresh.write.mode("overwrite").partitionBy(BUCKET).format("parquet").option("path", location).saveAsTable(table)
-    else:
-        require_checkpoint_dir(spark)
-        # At most ``buckets`` small ids reach the Spark driver; as a literal filter they prune the scan
-        # to the touched bucket folders.
-        touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
-        current = spark.table(table).where(F.col(BUCKET).isin(touched))
-        merged = latest_per_key(current.unionByName(fresh), key, order)
-        merged = _bucketed(merged, key, buckets).select(*columns, BUCKET)
-        # The table is read above and overwritten below; a reliable checkpoint separates the two.
-        merged = merged.checkpoint()
-        # A path write honours the per-write dynamic mode: only the buckets present in ``merged`` change.
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(location)
-        # Buckets seen for the first time must be added to the catalog's partition list.
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*columns)
+    home = path or store.path(namespace + ".db", name)
+    rows = updates.select(*columns)
+    current = store.current_version(home)
+    if current is not None:
+        rows = updates.sparkSession.read.schema(rows.schema).parquet(current).unionByName(rows)
+    return store.save_version(namespace, name, latest_per_key(rows, key, order).select(*columns), home)

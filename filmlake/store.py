@@ -105,6 +105,31 @@ class TableStore:
         self.point_table(namespace, name, location, schema=df.schema)
         return self.spark.read.schema(df.schema).parquet(location)
 
+    def _versions(self, home: str) -> dict[int, bool]:
+        """The numbered versions in folder ``home``, each with whether all its files were written."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(home)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        done = self.spark._jvm.org.apache.hadoop.fs.Path
+        return {int(n): files.exists(done(f"{home}/{n}/_SUCCESS")) for n in names if n.isdigit()}
+
+    def current_version(self, home: str) -> str | None:
+        """The folder of the newest complete version in ``home``; None before the first one."""
+        complete = [n for n, done in self._versions(home).items() if done]
+        return f"{home}/{max(complete):08d}" if complete else None
+
+    def save_version(self, namespace: str, name: str, df: DataFrame, home: str) -> DataFrame:
+        """Write ``df`` as the next version in ``home`` and point ``namespace.name`` at it; return its rows.
+
+        A version that an earlier run left unfinished is passed over. Earlier versions stay for their readers until
+        ``clean_up``.
+        """
+        location = f"{home}/{max(self._versions(home), default=0) + 1:08d}"
+        df.write.parquet(location)
+        self._written.append((namespace, name, location))
+        self.point_table(namespace, name, location, schema=df.schema)
+        return self.spark.read.schema(df.schema).parquet(location)
+
     def clean_up(self) -> None:
         """Delete the folders this store wrote that no catalog entry refers to any more.
 
@@ -132,6 +157,10 @@ class TableStore:
         Returns False when nothing is stored there yet.
         """
         if self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            if partition_by:
+                # A run that stopped early may have written folders that the catalog does not list yet.
+                self.spark.sql(f"ALTER TABLE `{namespace}`.`{name}` RECOVER PARTITIONS")
+                self.spark.catalog.refreshTable(f"{namespace}.{name}")
             return True
         try:
             schema = self.spark.read.parquet(location).schema

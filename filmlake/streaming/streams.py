@@ -3,7 +3,7 @@
 Both jobs read raw Parquet files as a file stream and apply each micro-batch with an idempotent step, so
 a batch replayed after a restart (Spark re-runs the last uncommitted batch) changes nothing:
 
-* ratings: newest-row-wins merge into a bucketed current-rating table (see ``operators.merge``);
+* ratings: newest-row-wins merge into a new version of the current-rating table (see ``operators.merge``);
 * credits: rows not yet in the sink are appended, after a null-safe anti-join against the sink buckets the
   batch touches.
 
@@ -14,11 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filmlake import schemas
-from filmlake.operators.merge import BUCKET, merge_latest
+from filmlake.operators.merge import merge_latest
 from filmlake.store import TITLE_MODEL, TableStore
 
+BUCKET = "bucket"
+#: Source files in one batch. Every batch costs a merge, so batches should be large.
+FILES_PER_BATCH = 1000
 RATING_COLUMNS = ["tconst", "averageRating", "numVotes"]
 CREDIT_COLUMNS = ["tConst", "nConst", "job", "characters"]
 RATING_SINK = "tconst string, averageRating double, numVotes bigint"
@@ -43,8 +47,7 @@ def stream_ratings_upsert(
     spark: SparkSession,
     src_dir: str,
     name: str = "ratings_stream",
-    files_per_batch: int | None = 1,
-    buckets: int = 64,
+    files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Upsert rating rows arriving as a stream into ``title_model.<name>``; return the current table."""
     store = TableStore(spark)
@@ -54,10 +57,9 @@ def stream_ratings_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_latest(
             store, TITLE_MODEL, name, batch, "tconst", ["numVotes", "averageRating"], RATING_COLUMNS,
-            buckets=buckets, path=f"{home}/table",
+            path=f"{home}/table",
         )
 
-    _drop_stale(store, name, f"{home}/table")
     q = (
         rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{home}/checkpoint")
@@ -65,7 +67,11 @@ def stream_ratings_upsert(
         .start()
     )
     q.awaitTermination()
-    return _stored(store, name, f"{home}/table", RATING_COLUMNS, RATING_SINK)
+    current = store.current_version(f"{home}/table")
+    if current is None:
+        return spark.createDataFrame([], RATING_SINK)
+    store.point_table(TITLE_MODEL, name, current, schema=T.StructType.fromDDL(RATING_SINK))
+    return spark.read.schema(RATING_SINK).parquet(current)
 
 
 def _stored(store: TableStore, name: str, location: str, columns: list[str], ddl: str) -> DataFrame:
@@ -95,7 +101,9 @@ def _append_new_credits(store: TableStore, name: str, location: str, batch: Data
         seen = spark.table(table).where(F.col(BUCKET).isin(touched))
         cond = [fresh[c].eqNullSafe(seen[c]) for c in [*CREDIT_COLUMNS, BUCKET]]
         fresh = fresh.join(seen, cond, "left_anti")
-        fresh.select(*CREDIT_COLUMNS, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(location)
+        # One task per bucket (split when large), so a batch adds few files to each.
+        fresh = fresh.select(*CREDIT_COLUMNS, BUCKET).hint("rebalance", F.col(BUCKET))
+        fresh.write.mode("append").partitionBy(BUCKET).parquet(location)
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         spark.catalog.refreshTable(table)
     else:
@@ -107,7 +115,7 @@ def stream_credits_ingest(
     spark: SparkSession,
     src_dir: str,
     name: str = "credits_stream",
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = FILES_PER_BATCH,
     buckets: int = 64,
 ) -> DataFrame:
     """Append credits of known people arriving as a stream, each distinct credit once; return the sink."""

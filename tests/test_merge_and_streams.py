@@ -40,7 +40,7 @@ def test_merge_in_batches_any_order_and_again(spark):
         seen += batch
         out = merge_latest(
             store, "merge_tests", name, spark.createDataFrame(batch, schemas.TITLE_RATINGS),
-            "tconst", ["numVotes", "averageRating"], COLS, buckets=4,
+            "tconst", ["numVotes", "averageRating"], COLS,
         )
         assert out.count() == len(_rows(out))
         assert _rows(out) == _brute(seen)
@@ -58,10 +58,10 @@ def test_stream_ratings_upsert_with_restart(spark, scratch):
     rows = ROWS * 3 + [("tt4", 2.0, 1)]
     src = _write_files(spark, scratch, "title_ratings", rows, schemas.TITLE_RATINGS, 5)
     name = "ratings_stream_" + os.urandom(4).hex()
-    first = _rows(stream_ratings_upsert(spark, src, name=name, files_per_batch=2, buckets=4))
+    first = _rows(stream_ratings_upsert(spark, src, name=name, files_per_batch=2))
     assert first == WANT | {("tt4", 2.0, 1)}
     # A restart with nothing new changes nothing.
-    again = _rows(stream_ratings_upsert(spark, src, name=name, files_per_batch=2, buckets=4))
+    again = _rows(stream_ratings_upsert(spark, src, name=name, files_per_batch=2))
     assert again == first
 
 
@@ -92,7 +92,43 @@ def test_stream_resumes_with_files_that_arrive_later(spark, scratch):
     late = [("tt1", 4.0, 50), ("tt2", 9.0, 1), ("tt3", 3.0, 3)]
     spark.createDataFrame(early, schemas.TITLE_RATINGS).write.parquet(target)
     name = "ratings_resume_" + os.urandom(4).hex()
-    assert _rows(stream_ratings_upsert(spark, folder, name=name, buckets=4)) == set(early)
+    assert _rows(stream_ratings_upsert(spark, folder, name=name)) == set(early)
     spark.createDataFrame(late, schemas.TITLE_RATINGS).write.mode("append").parquet(target)
-    after = _rows(stream_ratings_upsert(spark, folder, name=name, buckets=4))
+    after = _rows(stream_ratings_upsert(spark, folder, name=name))
     assert after == {("tt1", 4.0, 50), ("tt2", 7.0, 5), ("tt3", 3.0, 3)}
+
+
+def test_merge_passes_over_a_version_that_was_never_finished(spark, scratch):
+    store, home = TableStore(spark), os.path.join(scratch, "ratings")
+    name = "merge_stopped_" + os.urandom(4).hex()
+
+    def merge(rows):
+        updates = spark.createDataFrame(rows, schemas.TITLE_RATINGS)
+        return merge_latest(store, "merge_tests", name, updates, "tconst", ["numVotes", "averageRating"], COLS, path=home)
+
+    before = merge(ROWS[:3])
+    # A stopped merge leaves files without the marker of a complete write.
+    half = os.path.join(home, "00000002")
+    spark.createDataFrame(ROWS[3:4], schemas.TITLE_RATINGS).select(COLS).write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert _rows(merge(ROWS[3:])) == WANT
+    assert _rows(spark.table(f"merge_tests.{name}")) == WANT
+    assert _rows(before) == {("tt1", 6.0, 30)}
+
+
+def test_credits_written_before_a_stop_are_not_written_again(spark, scratch):
+    spark.createDataFrame([("nm1", "A", "\\N", "\\N", None, "\\N")], schemas.NAME_BASICS).write.parquet(
+        os.path.join(scratch, "src", "name_basics.parquet")
+    )
+    src = _write_files(spark, scratch, "title_principals", [("tt1", 1, "nm1", "actor", None, None)], schemas.TITLE_PRINCIPALS, 1)
+    name = "credits_stopped_" + os.urandom(4).hex()
+    assert stream_credits_ingest(spark, src, name=name).count() == 1
+    # The next batch's rows reach the sink, but the run stops before the catalog and the checkpoint know.
+    late = [(f"tt{i}", 1, "nm1", "actor", None, None) for i in range(2, 30)]
+    home = TableStore(spark).source_home("_streams", name, f"{src}/title_principals.parque[t]")
+    rows = spark.createDataFrame([(t, "nm1", None, None) for t, *_ in late], "tConst string, nConst string, job string, characters string")
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(64)).cast("int")
+    rows.withColumn("bucket", bucket).write.mode("append").partitionBy("bucket").parquet(f"{home}/table")
+    spark.createDataFrame(late, schemas.TITLE_PRINCIPALS).write.mode("append").parquet(f"{src}/title_principals.parquet")
+    out = stream_credits_ingest(spark, src, name=name)
+    assert out.count() == out.distinct().count() == 29
