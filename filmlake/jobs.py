@@ -382,12 +382,8 @@ def _stored_check(spark: SparkSession, src_dir: str, table: str, build) -> DataF
     raw = RawTables(spark, src_dir)
     store = TableStore(spark)
     shared = checks.SHARED_LAYERS
-    cat, reg = TitleCatalog(raw, store, persist=shared), RegionalCatalog(raw, store, persist=shared)
-    try:
-        return store.save(TITLE_MODEL, table, build(checks.Catalogs(cat, reg)))
-    finally:
-        cat.release()
-        reg.release()
+    cat, reg = TitleCatalog(raw, store, shared=shared), RegionalCatalog(raw, store, shared=shared)
+    return store.save(TITLE_MODEL, table, build(checks.Catalogs(cat, reg)))
 
 
 def check_primary_key(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -490,11 +486,6 @@ def tsv_to_csv(spark: SparkSession, src_dir: str) -> DataFrame:
     return round_trips.tsv_to_csv(spark, src_dir)
 
 
-def csv_jagged_rows(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Load damaged title CSV: pad short lines, quarantine long ones; status per line."""
-    return round_trips.csv_jagged_rows(spark, src_dir)
-
-
 def refresh_title_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rebuild and store the whole title catalogue with its integrity report."""
     return refresh.refresh_title_catalog(spark, src_dir)

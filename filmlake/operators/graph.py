@@ -8,12 +8,11 @@ state is checkpointed, so lineage stays one step long and a lost executor recomp
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.store import require_checkpoint_dir
+from filmlake.store import require_checkpoint_dir, scratch_path, stored
 
 
 #: Parts that a join key's rows are dealt into when one key may hold a large share of them.
@@ -38,31 +37,25 @@ def distances_from(links: DataFrame, source: str) -> DataFrame:
     an item with it, and so on. The source is always present, even when it has no links.
     """
     spark = links.sparkSession
-    require_checkpoint_dir(spark)
-    links = links.select("person", "item").where(F.col("person").isNotNull() & F.col("item").isNotNull()).distinct()
-    links = links.checkpoint()
+    links = stored(links.select("person", "item").where("person is not null and item is not null").distinct())
     schema = T.StructType([T.StructField("person", T.StringType()), T.StructField("hops", T.IntegerType())])
-    visited = spark.createDataFrame([(source, 0)], schema)
-    frontier = visited.select("person")
-    seen_items = spark.createDataFrame([], "item string")
-    step = 0
+    # Each step writes only its new rows; what was seen before is read from the earlier steps' files.
+    people, items = [scratch_path(spark)], []
+    spark.createDataFrame([(source, 0)], schema).write.parquet(people[0])
     while True:
-        # The frontier's new items and people are persisted for the step; the growing visited sets are
-        # checkpointed, which keeps every step's lineage one step long.
-        items = join_hot(links, frontier, "person").select("item").distinct().join(seen_items, "item", "left_anti")
-        items = items.persist(StorageLevel.MEMORY_AND_DISK)
-        if items.isEmpty():
-            break
-        seen_items = seen_items.unionByName(items).checkpoint()
-        step += 1
-        reached = join_hot(links, items, "item").select("person").distinct().join(visited, "person", "left_anti")
-        reached = reached.withColumn("hops", F.lit(step)).persist(StorageLevel.MEMORY_AND_DISK)
-        if reached.isEmpty():
-            break
-        visited = visited.unionByName(reached).checkpoint()
-        items.unpersist()
-        frontier = reached.select("person")
-    return visited
+        frontier = spark.read.schema(schema).parquet(people[-1]).select("person")
+        new = join_hot(links, frontier, "person").select("item").distinct()
+        if items:
+            new = new.join(spark.read.schema("item string").parquet(*items), "item", "left_anti")
+        items.append(scratch_path(spark))
+        new.write.parquet(items[-1])
+        new = spark.read.schema("item string").parquet(items[-1])
+        if new.isEmpty():
+            return spark.read.schema(schema).parquet(*people)
+        visited = spark.read.schema(schema).parquet(*people)
+        reached = join_hot(links, new, "item").select("person").distinct().join(visited, "person", "left_anti")
+        people.append(scratch_path(spark))
+        reached.select("person", F.lit(len(items)).alias("hops")).write.parquet(people[-1])
 
 
 def compact_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:

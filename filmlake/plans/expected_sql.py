@@ -371,9 +371,6 @@ TSV_TO_CSV_SQL = " UNION ALL ".join(
     FROM {t}"""
     for t in TITLE_TABLES
 )
-CSV_JAGGED_ROWS_SQL = """SELECT tconst,
-    CASE WHEN num % 7 = 0 THEN 'padded' WHEN num % 11 = 0 THEN 'rejected' ELSE 'ok' END AS status
-FROM (SELECT tconst, TRY_CAST(regexp_extract(tconst, '^tt([0-9]+)', 1) AS BIGINT) AS num FROM title_basics)"""
 
 # ---------------------------------------------------------------- refresh jobs
 _TITLE_REFRESH = [

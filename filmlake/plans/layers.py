@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from filmlake.store import TableStore, new_run_id
+from filmlake.store import TableStore, new_run_id, stored
 
 
 @dataclass(frozen=True)
@@ -35,14 +34,14 @@ class LayerStack:
         store: TableStore | None = None,
         materialize: bool = False,
         run_id: str | None = None,
-        persist: bool | frozenset[str] = False,
+        shared: frozenset[str] = frozenset(),
     ):
         self.raw = raw
         self.store = store
         self.materialize = materialize and store is not None
-        # Keep each built layer (memory, spilling to disk) when one job reads it several times; optimised
-        # plans over one layer differ (filters are pushed into each), so Spark would not share them.
-        self.persist = persist and not self.materialize
+        # Layers that one job reads several times are stored once for it. Optimised plans over one layer differ
+        # (filters are pushed into each), so Spark would build it again for every use.
+        self.shared = shared
         self.run_id = run_id or new_run_id()
         self._cache: dict[str, DataFrame] = {}
         self.written: dict[str, DataFrame] = {}
@@ -57,18 +56,11 @@ class LayerStack:
             df = getattr(self, "build_" + key)()
             if self.materialize:
                 df = self._write(key, df)
-            elif self.persist is True or (self.persist and key in self.persist):
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            elif key in self.shared:
+                df = stored(df)
             self._cache[key] = df
         return self._cache[key]
 
-    def release(self) -> None:
-        """Drop the layers this stack persisted."""
-        if self.persist:
-            for df in self._cache.values():
-                if df.is_cached:
-                    df.unpersist()
-
     def publish(self, key: str) -> DataFrame:
         """Store one layer as its table (with dumps for transforms) and return the stored table."""
         if self.store is None:

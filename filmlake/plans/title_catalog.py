@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake import schemas
-from filmlake.functions.text import first_json_string, safe_int, strip_ws
+from filmlake.functions.text import first_json_string, safe_int
 from filmlake.operators.normalize import explode_list, keep_with_parent, key_set
 from filmlake.plans.layers import Layer, LayerStack
 from filmlake.store import TITLE_MODEL
@@ -78,32 +78,20 @@ def model_persons(people: DataFrame) -> DataFrame:
     return people.select("nConst", "primaryName", "birthYear", "deathYear")
 
 
-def _split_people_list(
-    lists: DataFrame, column: str, alias: str, people_keys: DataFrame, prefilter: bool = False
-) -> DataFrame:
-    if prefilter:
-        # Legacy behaviour: test the whole, unsplit list against the ids, so only one-person lists pass.
-        lists = keep_with_parent(lists, column, people_keys, "nConst")
-        return explode_list(lists, column, alias, keep=["tConst"], skip_first=NULL_MARKER).select(alias, "tConst")
+def _split_people_list(lists: DataFrame, column: str, alias: str, people_keys: DataFrame) -> DataFrame:
     # Split first, then keep known ids: a list naming several people keeps each known one.
     tokens = explode_list(lists, column, alias, keep=["tConst"], skip_first=NULL_MARKER)
     return keep_with_parent(tokens, alias, people_keys, "nConst").select(alias, "tConst")
 
 
-def split_directors(directs: DataFrame, people_keys: DataFrame, prefilter: bool = False) -> DataFrame:
-    """One row per known director token of each director list; ``\\N`` lists give nothing.
-
-    ``prefilter=True`` tests the unsplit list instead, which drops every list naming several people.
-    """
-    return _split_people_list(directs, "directors", "director", people_keys, prefilter)
+def split_directors(directs: DataFrame, people_keys: DataFrame) -> DataFrame:
+    """One row per known director token of each director list; ``\\N`` lists give nothing."""
+    return _split_people_list(directs, "directors", "director", people_keys)
 
 
-def split_writers(writes: DataFrame, people_keys: DataFrame, prefilter: bool = False) -> DataFrame:
-    """One row per known writer token of each writer list; ``\\N`` lists give nothing.
-
-    ``prefilter=True`` tests the unsplit list instead, which drops every list naming several people.
-    """
-    return _split_people_list(writes, "writers", "writer", people_keys, prefilter)
+def split_writers(writes: DataFrame, people_keys: DataFrame) -> DataFrame:
+    """One row per known writer token of each writer list; ``\\N`` lists give nothing."""
+    return _split_people_list(writes, "writers", "writer", people_keys)
 
 
 def split_known_for(people: DataFrame) -> DataFrame:
@@ -116,31 +104,15 @@ def split_professions(people: DataFrame) -> DataFrame:
     return explode_list(people, "primaryProfession", "primaryProfession", keep=["nConst"])
 
 
-def _unwrap(c):
-    """Drop the first and last character (an empty result for texts shorter than three)."""
-    return F.substring(c, 2, F.length(c) - 2)
-
-
-def first_character(credits: DataFrame, mode: str = "json") -> DataFrame:
-    """Each credit (rows of the distinct modelled credits) with its character list cut to the first name.
+def first_character(credits: DataFrame) -> DataFrame:
+    """Each credit (rows of the distinct modelled credits) with its JSON character list cut to the first name.
 
     ``\\N`` passes through.
-
-    ``mode="json"`` decodes the JSON array; ``mode="slice"`` is the legacy text cut (strip, drop the
-    brackets, keep the text before the first comma, drop its quotes), which also cuts names holding a
-    comma.
     """
     chars = F.col("characters")
-    if mode == "json":
-        first = first_json_string(chars)
-    elif mode == "slice":
-        first = _unwrap(F.substring_index(_unwrap(strip_ws(chars)), ",", 1))
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
+    first = F.when(chars == NULL_MARKER, chars).otherwise(first_json_string(chars))
     # The modelled credits are distinct already, so no second de-duplication (and shuffle) is needed.
-    return credits.select(
-        "tConst", "nConst", "job", F.when(chars == NULL_MARKER, chars).otherwise(first).alias("characters")
-    )
+    return credits.select("tConst", "nConst", "job", first.alias("characters"))
 
 
 def model_roles(credit_roles: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from filmlake.sources.csv_files import (
     CSV_READ_OPTIONS,
     NULL_MARKER,
     cast_text,
-    csv_field,
     field_count,
     multiset_difference,
     read_csv,
@@ -20,7 +19,6 @@ from filmlake.sources.csv_files import (
     text_schema,
     typed_from_text,
     write_csv,
-    write_csv_lines,
     write_tsv,
 )
 from filmlake.sources.raw import read_table
@@ -77,19 +75,6 @@ def tsv_to_csv(spark: SparkSession, src_dir: str, run_id: str | None = None) ->
     return union_all(rows)
 
 
-def damaged_title_lines(title_basics: DataFrame) -> DataFrame:
-    """CSV lines of title_basics, damaged: tconst numbers divisible by 7 keep six fields, by 11 gain one."""
-    fields = [csv_field(F.col(c)) for c in title_basics.columns]
-    num = F.regexp_extract("tconst", r"^tt([0-9]+)", 1).try_cast("long")
-    full = F.concat_ws(",", *fields)
-    line = (
-        F.when(num % 7 == 0, F.concat_ws(",", *fields[:6]))
-        .when(num % 11 == 0, F.concat(full, F.lit(",x")))
-        .otherwise(full)
-    )
-    return title_basics.select(line.alias("value"))
-
-
 def load_jagged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse CSV whose lines may be short or long: status ok, padded (NULL filled) or rejected.
 
@@ -108,22 +93,19 @@ def load_jagged_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return parsed.withColumn("status", status).checkpoint()
 
 
-def csv_jagged_rows(spark: SparkSession, src_dir: str, run_id: str | None = None) -> DataFrame:
-    """Build damaged title CSV, load short lines padded with NULL, quarantine long ones with their text.
+def load_jagged_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Load title CSV whose lines may be short or long; returns each line's tconst and status.
 
-    Stores ``title_staging.title_basics_jagged`` (ok and padded lines) and
-    ``title_staging.title_basics_quarantine`` (rejected raw lines); returns each line's tconst and status.
+    Short lines are padded with NULL and stored with the good ones as ``title_staging.title_basics_jagged``; long
+    ones are kept apart with their text, as ``title_staging.title_basics_quarantine``.
     """
     store = TableStore(spark)
-    base = _run_folder(store, "csv_jagged_rows", run_id)
-    tb = read_table(spark, src_dir, "title_basics")
-    path = write_csv_lines(damaged_title_lines(tb), ",".join(tb.columns), f"{base}/title_basics")
     parsed = load_jagged_csv(spark, path, schemas.TITLE_BASICS)
     cols = schemas.TITLE_BASICS.fieldNames()
     store.save(TITLE_STAGING, "title_basics_jagged", parsed.where(F.col("status") != "rejected").select(*cols))
     store.save(
         TITLE_STAGING,
         "title_basics_quarantine",
-        parsed.where(F.col("status") == "rejected").select(F.col("tconst"), F.col("_raw").alias("raw_line")),
+        parsed.where(F.col("status") == "rejected").select("tconst", F.col("_raw").alias("raw_line")),
     )
     return parsed.select("tconst", "status")

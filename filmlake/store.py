@@ -22,6 +22,7 @@ TITLE_STAGING = "title_staging"
 TITLE_MODEL = "title_model"
 REGIONAL = "regional_catalog"
 REPORTING = "reporting"
+CSV_STAGING = "csv_staging"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -50,6 +51,22 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or d
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for an intermediate table in the cluster's shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's shared checkpoint folder and return the stored rows.
+
+    Later jobs read the files instead of computing the rows again, a lost executor loses nothing, and the
+    planner knows the true size: it broadcasts a small table by itself and splits skewed joins of a large one.
+    """
+    path = scratch_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_id() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from filmlake.sources.csv_files import multiset_difference, read_csv, write_csv
-from filmlake.sources.round_trips import damaged_title_lines, load_jagged_csv, write_csv_lines
+from filmlake.sources.round_trips import load_jagged_csv, load_jagged_titles
 from filmlake import schemas
 
 ROWS = [
@@ -49,22 +49,26 @@ def test_bad_numbers_fail_the_read(spark, scratch):
 
 
 def test_jagged_lines(spark, scratch):
-    # Invented title rows; the loader's own damage step makes the short and long lines.
-    tb = spark.createDataFrame(
-        [
-            ("tt0000007", "movie", "A", "A", 0, 2000, None, "90", "Drama"),
-            ("tt0000011", "movie", "B, the", "B", 0, 2001, None, None, ""),
-            ("tt0000001", "short", 'C "q"', "C", 1, None, None, "5", None),
-            ("tt0000077", "movie", "D", "D", 0, 1999, "2000", "1", "X"),
-        ],
-        schemas.TITLE_BASICS,
-    )
-    path = write_csv_lines(damaged_title_lines(tb), ",".join(tb.columns), os.path.join(scratch, "jag"))
+    # Made-up title lines: two short ones, one with a field too many.
+    lines = [
+        "tconst,titleType,primaryTitle,originalTitle,isAdult,startYear,endYear,runtimeMinutes,genres",
+        "tt7,movie,A,A,0,2000",
+        'tt11,movie,"B, the",B,0,2001,,,"",x',
+        'tt1,short,"C ""q""",C,1,,,5,',
+        "tt77,movie,D,D,0,1999",
+    ]
+    path = os.path.join(scratch, "jagged")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
     parsed = load_jagged_csv(spark, path, schemas.TITLE_BASICS)
     got = {r["tconst"]: r["status"] for r in parsed.collect()}
-    assert got == {"tt0000007": "padded", "tt0000011": "rejected", "tt0000001": "ok", "tt0000077": "padded"}
-    padded = parsed.where(F.col("tconst") == "tt0000077").first()
+    assert got == {"tt7": "padded", "tt11": "rejected", "tt1": "ok", "tt77": "padded"}
+    padded = parsed.where(F.col("tconst") == "tt77").first()
     assert (padded["startYear"], padded["endYear"], padded["runtimeMinutes"], padded["genres"]) == (1999, None, None, None)
+    assert load_jagged_titles(spark, path).count() == 4
+    assert [tuple(r) for r in spark.table("title_staging.title_basics_quarantine").collect()] == [("tt11", lines[2])]
+    assert spark.table("title_staging.title_basics_jagged").count() == 3
 
 
 def test_null_marker_and_inferred_reads(spark, scratch):
@@ -78,7 +82,36 @@ def test_null_marker_and_inferred_reads(spark, scratch):
     assert [tuple(r) for r in df.collect()] == [("tt1", None, 3), ("tt2", 170, None)]
     inferred = read_csv_inferred(spark, path, null_marker="\\N")
     assert inferred.columns == ["tconst", "Height_in_cm_", "n"]
-    assert dict(inferred.dtypes)["Height_in_cm_"] == "int"
+    assert dict(inferred.dtypes)["Height_in_cm_"] == "bigint"
+
+
+def test_inferred_types_fit_all_values(spark):
+    from filmlake.sources.csv_files import inferred_schema
+
+    rows = [("1", "1", "1.5", "1", "2000-01-01", None, "1"), ("-7", "9" * 19, "NaN", " 1", "true", None, "")]
+    types = [f.dataType.simpleString() for f in inferred_schema(spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string, g string"))]
+    # Nineteen nines are beyond 64 bits.
+    assert types == ["bigint", "double", "double", "string", "string", "string", "string"]
+
+
+def test_load_without_schema(spark, scratch):
+    from filmlake.sources.staging import load_inferred
+
+    write_csv(spark.createDataFrame([("\\N", 1.0), ("", None), (None, 2.5)], "a string, b double"), os.path.join(scratch, "t"))
+    write_csv(spark.createDataFrame([], "a string, b double"), os.path.join(scratch, "empty"))
+    got = [tuple(r) for r in load_inferred(spark, scratch, ["t", "empty"], {"t": "\\N"}).orderBy("table", "column").collect()]
+    assert got == [
+        ("empty", "a", "string", 0, 0), ("empty", "b", "string", 0, 0), ("t", "a", "string", 3, 2), ("t", "b", "double", 3, 1),
+    ]
+
+
+def test_a_line_break_fails_a_split_read(spark, scratch):
+    import pytest
+
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    path = write_csv(df, os.path.join(scratch, "csv"))
+    with pytest.raises(Exception):
+        read_csv(spark, path, df.schema, multi_line=False).collect()
 
 
 def test_load_from_csv_folders(spark, scratch):

@@ -163,3 +163,65 @@ def test_values_not_in_parent_follow_null_rules(spark):
         ("title_ratings.tconst", "title_basics.tconst", "tt2", 2),
         ("regional_actresses.Debut_aslead_role", "regional_films.Title", "Sea", 1),
     }
+
+
+def test_prolific_people_count_every_version_of_a_person(spark):
+    raw = Raw(
+        spark,
+        # Ann has two versions with the same name, so each of her credits counts twice.
+        name_basics=[person("nm1", "Ann", birth="1950"), person("nm1", "Ann", birth="1951"), person("nm2", "Bo"), person("nm3", "Cy")],
+        title_basics=[title(f"tt{i}") for i in range(4)],
+        title_crew=[("tt0", "nm1", "nm1"), ("tt1", "nm1,nm2", "\\N"), ("tt2", "nm2", "nm3"), ("tt3", "nm2", "nm2")],
+    )
+    cat = TitleCatalog(raw)
+    versions = cat.persons.where("nConst = 'nm1'").count()
+    assert [tuple(r) for r in reports.prolific_directors(cat, n=2).collect()] == sorted(
+        [("nm1", "Ann", 2 * versions), ("nm2", "Bo", 3)], key=lambda r: (-r[2], r[0])
+    )[: 2 if versions == 2 else 1]
+    both = [tuple(r) for r in reports.writer_director_credits(cat, n=3).collect()]
+    assert ("nm2", "Bo", 4) in both and all(name != "Cy" for _, name, _ in both)
+
+
+def test_people_born_in(spark):
+    people = [person(f"nm{i}", f"P{i}", birth="1998" if i < 12 else "1997", professions="actor") for i in range(20)]
+    cat = TitleCatalog(Raw(spark, name_basics=people))
+    got = [r["primaryName"] for r in reports.people_born_in(cat).collect()]
+    assert len(got) == len(set(got)) == 10 and set(got) <= {f"P{i}" for i in range(12)}
+    assert reports.people_born_in(cat, year=1900).count() == 0
+
+
+def test_most_directings_view(spark, scratch):
+    from filmlake import jobs
+
+    raw = Raw(spark, name_basics=[person("nm1", "Ann"), person("nm2", "Bo")])
+    ids = spark.range(2100).selectExpr("concat('tt', id) tconst", "if(id < 2001, 'nm1', 'nm2') directors", "'\\\\N' writers")
+    titles = ids.selectExpr(
+        "tconst", "'movie' titleType", "'T' primaryTitle", "'T' originalTitle", "0L isAdult", "2000L startYear",
+        "string(null) endYear", "'90' runtimeMinutes", "'Drama' genres",
+    )
+    for name, df in {"name_basics": raw.name_basics, "title_basics": titles, "title_crew": ids}.items():
+        df.write.parquet(f"{scratch}/{name}")
+    assert [tuple(r) for r in jobs.v_most_directings(spark, scratch).collect()] == [("Ann", 2001)]
+
+
+def test_foreign_key_check_lists_orphans(spark):
+    from filmlake.plans.checks import FOREIGN_KEYS, check_foreign_key
+
+    rows = {
+        "titles": [{"tConst": "tt1"}],
+        "people": [{"nConst": "nm1"}, {"nConst": None}],
+        "title_directors": [{"tConst": t, "director": d} for t, d in [("tt1", "nm1"), ("tt2", "nm9"), ("tt2", "nm9"), (None, "nm1")]],
+    }
+    columns = {}
+    for _, child, child_key, _, parent, parent_key in FOREIGN_KEYS:
+        columns.setdefault(child, set()).add(child_key)
+        columns.setdefault(parent, set()).add(parent_key)
+
+    class Layers:
+        def layer(self, name):
+            return spark.createDataFrame(rows.get(name, []), ", ".join(f"{c} string" for c in sorted(columns[name])))
+
+    assert {tuple(r) for r in check_foreign_key(Layers()).collect()} == {
+        ("split_directors", "tConst", "model_titles", "tConst", "tt2", 2),
+        ("split_directors", "director", "model_people", "nConst", "nm9", 2),
+    }

@@ -103,25 +103,3 @@ def test_ratings_keep_snapshots_of_known_titles(spark):
         title_ratings=[("tt1", 5.0, 10), ("tt1", 5.1, 20), ("tt9", 7.0, 5)],
     )
     assert _rows(TitleCatalog(raw).ratings) == Counter({("tt1", 5.0, 10): 1, ("tt1", 5.1, 20): 1})
-
-
-def test_legacy_switches(spark):
-    from filmlake.plans.title_catalog import first_character, split_directors
-
-    raw = Raw(
-        spark,
-        name_basics=[person("nm1"), person("nm2")],
-        title_basics=[title("tt1"), title("tt2")],
-        title_crew=[("tt1", "nm1", "\\N"), ("tt2", "nm1,nm2", "\\N")],
-        title_principals=[
-            ("tt1", 1, "nm1", "actor", "\\N", '["Smith, John"]'),
-            ("tt2", 1, "nm1", "actor", "\\N", "[]"),
-            ("tt3", 1, "nm1", "self", "\\N", "Self"),
-            ("tt4", 1, "nm1", "self", "\\N", "\\N"),
-        ],
-    )
-    cat = TitleCatalog(raw)
-    legacy = _rows(split_directors(cat.directs, cat.people_keys, prefilter=True))
-    assert legacy == Counter({("nm1", "tt1"): 1})
-    sliced = {r["tConst"]: r["characters"] for r in first_character(cat.credits, mode="slice").collect()}
-    assert sliced == {"tt1": "Smit", "tt2": "", "tt3": "", "tt4": "\\N"}
