@@ -15,7 +15,8 @@ from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.quality import judge_texts, weigh_sites
-from filmlake.llm.shared import read_table, stored
+from filmlake.llm.shared import read_table
+from filmlake.store import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
