@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import stored, uniform
+from filmlake.llm.shared import uniform
 from filmlake.llm.sparse_softmax import SparseSoftmax, fit
+from filmlake.store import stored
 
 #: Hashed n-grams get one of this many numbers.
 WIDTH = 1 << 15

@@ -16,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmlake.llm.shared import WORD, stored
+from filmlake.llm.shared import WORD
+from filmlake.store import stored
 
 EXACT = "decimal(38,6)"
 #: Documents of one source and size that are numbered in one task.

@@ -1,14 +1,10 @@
-"""What the corpus operators share: reading a table, storing an intermediate table, sampling by hash."""
+"""What the corpus operators share: reading a table and sampling by hash."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.store import require_checkpoint_dir
-
 #: White space of the word and line rules: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,18 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's shared checkpoint folder and return the stored rows.
-
-    Later jobs read the files instead of computing the rows again, a lost executor loses nothing, and the
-    planner knows the true size: it broadcasts a small table by itself and splits skewed joins of a large one.
-    """
-    spark = df.sparkSession
-    path = f"{require_checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def uniform(*columns: Column) -> Column:
     """A fixed pseudo-random number in [0, 1) for each row, from the hash of its columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
