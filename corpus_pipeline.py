@@ -28,9 +28,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that 10 or more of them share; those that had nothing else go.
 
-    n_chars, where there is one, is brought up to date.
+    The first document with such a line keeps it, so that no text is lost with all its copies. n_chars, where there
+    is one, is brought up to date.
     """
-    out = drop_repeated_lines(docs).where("lines.n_dropped = 0 or trim(lines.text) != ''")
+    out = drop_repeated_lines(docs, keep_first=True).where("lines.n_dropped = 0 or trim(lines.text) != ''")
     text = F.when(F.col("lines.n_dropped") == 0, F.col("text")).otherwise(F.col("lines.text"))
     fresh = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
     return out.withColumns(fresh).select(*docs.columns)

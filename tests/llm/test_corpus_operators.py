@@ -7,6 +7,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_lines, keep_one_of_each_group
 from filmlake.llm.decontamination import mark_contaminated
 from filmlake.llm.language import identify
 from filmlake.llm.line_dedup import drop_repeated_lines
@@ -138,3 +139,10 @@ def test_secret_scan(spark):
     got = {x.doc_id: (x.nth, x.is_secret) for x in scan(table(spark, rows), labelled).collect()}
     assert got == {1: (2, True), 2: (2, False)}
     assert scan(table(spark, rows), labelled.limit(0)).where("is_secret").count() == 2
+
+
+def test_one_of_many_equal_documents_survives(spark):
+    text = prose(4) + "\n" + prose(5)
+    docs = table(spark, [(i, text, None, None) for i in range(3, 15)] + [(1, prose(6), None, None)])
+    left = keep_one_of_each_group(spark, drop_lines(spark, docs, ""), "").collect()
+    assert {r.doc_id: r.text for r in left} == {3: text, 1: prose(6)} and len(left) == 2
