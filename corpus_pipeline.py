@@ -19,6 +19,19 @@ from filmlake.llm.shared import read_table
 from filmlake.store import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``row``: a number of its own for each row, in the order of doc_id, null last.
+
+    Where every row has its own doc_id, that is the number. Else the rows are sorted and stored, so that all later
+    jobs see the same numbers.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if shared.isEmpty():
+        return docs.withColumn("row", F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("row", F.monotonically_increasing_id()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts: neither poor nor toxic."""
     judged = stored(judge_texts(docs, read_table(spark, folder, "labels")))
@@ -38,9 +51,14 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    gone = stored(near_duplicate_groups(docs).where("not kept").select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Texts alone decide: of equal rows one stays, and different texts under one doc_id, or without any, all stay.
+    """
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    gone = stored(groups.where("not kept").select(F.col("doc_id").alias("row")))
+    return rows.join(gone, "row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +69,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's target asks for, numbered in ``copy``."""
-    copies = stored(mix(docs).select("doc_id", "copies").where("copies > 0"))
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "copy")
+    rows = numbered(docs)
+    copies = mix(rows.select(F.col("row").alias("doc_id"), "text", "source")).where("copies > 0")
+    copies = stored(copies.select(F.col("doc_id").alias("row"), "copies"))
+    return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "copy")
 
 
 STAGES = [

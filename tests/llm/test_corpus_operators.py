@@ -7,7 +7,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_lines, keep_one_of_each_group
+from corpus_pipeline import drop_lines, keep_one_of_each_group, mix_sources
 from filmlake.llm.decontamination import mark_contaminated
 from filmlake.llm.language import identify
 from filmlake.llm.line_dedup import drop_repeated_lines
@@ -146,3 +146,15 @@ def test_one_of_many_equal_documents_survives(spark):
     docs = table(spark, [(i, text, None, None) for i in range(3, 15)] + [(1, prose(6), None, None)])
     left = keep_one_of_each_group(spark, drop_lines(spark, docs, ""), "").collect()
     assert {r.doc_id: r.text for r in left} == {3: text, 1: prose(6)} and len(left) == 2
+
+
+def test_rows_with_shared_or_missing_ids_stay_apart(spark):
+    texts = [prose(i) for i in range(20, 26)]
+    docs = table(spark, [(5, texts[0], None, "a")] * 3 + [(5, texts[1], None, "a"), (None, texts[2], None, "a"), (None, texts[2], None, "a"), (None, texts[3], None, "b"), (8, texts[4], None, "b")])
+    left = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in left) == sorted(texts[:5])
+    mixed, sizes = mix_sources(spark, docs, ""), mix(docs).collect()
+    times = Counter(r.text for r in mixed.collect())
+    assert sum(times.values()) == sum(r.copies for r in sizes)
+    assert all(times[t] <= 3 * n for t, n in Counter(r.text for r in docs.collect()).items())
+    assert times[texts[2]] + times[texts[3]] > 0
