@@ -75,12 +75,12 @@ def nearest_in_tile(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.nda
         slack = slack * (1 + 1e-6) + 1e-6 * np.abs(product)
         for i, heap in enumerate(heaps):
             high, low = product[i] + slack[i], product[i] - slack[i]
+            own = at == q_ids[i]
+            low[own] = -np.inf  # however many rows the query itself has, they raise no bound
             least = heap[0][0] if len(heap) == k else -np.inf
-            if len(at) > k + 1:  # one of them may be the query itself
-                least = max(least, np.partition(low, len(low) - k - 1)[len(low) - k - 1])
-            for j in np.flatnonzero(high >= least):
-                if at[j] == q_ids[i]:
-                    continue
+            if len(at) > k:
+                least = max(least, np.partition(low, len(low) - k)[len(low) - k])
+            for j in np.flatnonzero((high >= least) & ~own):
                 entry = (float((part[j] * q[i]).sum()), -int(at[j]))
                 if len(heap) < k:
                     heappush(heap, entry)
@@ -96,10 +96,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, query_rows:
 
     Both tables have vec_id and embedding. A candidate with the query's own vec_id is left out; ties go to the
     smaller vec_id. Vectors that are null, zero or hold a null or non-finite component take no part, and vectors
-    of different length never meet. Repeated rows count as candidates each; queries that share a vec_id share one
-    list. The planner sends query blocks to all tasks while they are small and shuffles both sides otherwise.
+    of different length never meet. Repeated rows count as candidates each. Queries that share a vec_id are one
+    query, with the smallest of their vectors should these differ. The planner sends query blocks to all tasks while
+    they are small and shuffles both sides otherwise.
     """
-    left = stored(blocks(usable(queries), query_rows).withColumn("block", F.monotonically_increasing_id()))
+    asked = usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    left = stored(blocks(asked, query_rows).withColumn("block", F.monotonically_increasing_id()))
     left = left.select(F.struct("dim", "block").alias("tile"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q"))
     targets = stored(left.select("tile.*")).groupBy("dim").agg(F.collect_list("block").alias("blocks"))
     right = blocks(usable(candidates).repartition(4 * candidates.sparkSession.sparkContext.defaultParallelism), candidate_rows)

@@ -158,3 +158,10 @@ def test_rows_with_shared_or_missing_ids_stay_apart(spark):
     assert sum(times.values()) == sum(r.copies for r in sizes)
     assert all(times[t] <= 3 * n for t, n in Counter(r.text for r in docs.collect()).items())
     assert times[texts[2]] + times[texts[3]] > 0
+
+
+def test_neighbours_of_repeated_vectors(spark):
+    rows = [(0, [1.0, 0.0])] * 6 + [(i, [1.0 - i / 100, 0.5]) for i in range(1, 40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest(vectors.where("vec_id = 0"), vectors, k=5).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
