@@ -1,9 +1,10 @@
 """Secret scan with a random forest that removes false findings.
 
-Long runs of letters, digits and key characters are candidates for passwords, tokens and keys, but most are
-identifiers, numbers or checksums. Each candidate is described by its length and mix of characters, by how often it
+Long runs of letters, digits and key characters are candidates for passwords, tokens and keys, and so is all that a
+text assigns to a name such as password or API_KEY. But most are identifiers, numbers, checksums or plain words. Each
+candidate is described by its length and mix of characters, by how often it
 changes between kinds of characters, by how much of it is made of known words, and by the path and the words next
-to it. A random forest trained on labelled findings turns this into a chance that the candidate is a secret.
+to it, also those in its own word. A random forest trained on labelled findings turns this into a chance that the candidate is a secret.
 
 Everything runs as DataFrame expressions and Spark's own forest; no text leaves the JVM.
 """
@@ -20,28 +21,50 @@ from pyspark.sql import functions as F
 from filmlake.llm.shared import bounded_sample
 from filmlake.store import stored
 
-#: A candidate: at least 16 key characters in a row, one of them a digit.
+#: A candidate in any place: at least 16 key characters in a row, one of them a digit.
 CANDIDATE = r"(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
 #: A word of the text counts as known from this many occurrences on.
 KNOWN = 20
-NUMBERS = ["length", "digits", "capitals", "marks", "distinct", "changes", "dictionary"]
+#: What stands before an assigned secret: a credential name with = or : after it, or the word bearer.
+_NAME = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credentials?)[\"'`]?\s*"
+BEFORE = rf"(?i)(?:{_NAME}(?:=>|:=|==?|:)\s*|\bbearer\s+)"
+#: Group 1 is a value assigned in the last word, whatever its length and marks: up to the closing quote, or without
+#: the punctuation that ends it.
+ASSIGNED = BEFORE + r"""(?=\S+$)(?!bearer$)["'`]?((?<=")[^"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|(?<!["'`])[^\s"'`=:>]\S*(?<![.,;]))"""
+NUMBERS = ["named", "length", "digits", "capitals", "marks", "distinct", "changes", "dictionary"]
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """(doc_id, nth, candidate, path, near) of every candidate in every text.
 
-    nth counts the words of the text from 0, and near holds the two words before and the one after, lower-cased.
-    Null and empty texts have none.
+    nth counts the words of the text from 0. near holds the two words before, the one after and what stands before the
+    candidate in its own word, lower-cased. Of a quoted value with spaces, the first word is the candidate. Null and
+    empty texts have none.
     """
     # Exploding the one array keeps Spark from splitting the text again for every use of its words.
     split = F.explode(F.array(F.split("text", r"[\x20\x09-\x0D]+"))).alias("words")
-    words = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.col(path).cast("string").alias("path"), split)
-    at = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
+    assigns = F.col("text").rlike(rf"(?i){_NAME}[:=]|bearer\s")
+    words = docs.where(F.col("text").rlike(CANDIDATE) | assigns)
+    words = words.select("doc_id", F.col(path).cast("string").alias("path"), assigns.alias("assigns"), split)
+    phrase = lambda i: F.concat_ws(" ", *[F.get("words", i + step) for step in (-2, -1, 0)])
+    holds = lambda w, i: w.rlike(CANDIDATE) | (F.col("assigns") & phrase(i).rlike(ASSIGNED))
+    at = F.filter(F.transform("words", lambda w, i: F.when(holds(w, i), i)), lambda i: i.isNotNull())
     found = words.withColumn("nth", F.explode(at))
-    near = F.array(*[F.lower(F.get("words", F.col("nth") + step)) for step in (-2, -1, 1)])
     word = F.get("words", F.col("nth"))
-    found = found.select("doc_id", "nth", "path", near.alias("near"), F.explode(F.regexp_extract_all(word, F.lit(f"({CANDIDATE})"))).alias("candidate"))
-    return found.select("doc_id", F.col("nth").cast("long"), "candidate", "path", "near")
+    runs = F.regexp_extract_all(word, F.lit(f"({CANDIDATE})"))
+    values = F.regexp_extract_all(phrase(F.col("nth")), F.lit(ASSIGNED))
+    every = F.concat(runs, F.filter(values, lambda v: ~F.array_contains(runs, v)))
+    around = [F.get("words", F.col("nth") + step) for step in (-2, -1, 1)]
+    found = found.select("doc_id", "nth", "path", word.alias("word"), F.array(*around).alias("around"), F.explode(every).alias("candidate"))
+    own = F.expr("substring_index(word, candidate, 1)")
+    near = F.transform(F.concat("around", F.array(own)), F.lower)
+    return found.select("doc_id", F.col("nth").cast("long"), "candidate", "path", near.alias("near"))
+
+
+def named(near: Column) -> Column:
+    """Whether the words in ``near`` assign the candidate to a credential name."""
+    before = F.concat_ws(" ", F.get(near, F.lit(0)), F.get(near, F.lit(1)), F.coalesce(F.get(near, F.lit(3)), F.lit("")))
+    return F.coalesce(before.rlike(BEFORE + "[\"'`]?$"), F.lit(False))
 
 
 def known_words(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -60,13 +83,13 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
     """``found`` with the numbers in ``NUMBERS`` and ``around``, the path and neighbouring words as marked terms."""
     c, n = F.col("candidate"), F.length("candidate")
     share = lambda pattern: F.regexp_count(c, F.lit(pattern)) / n
-    change = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Za-z]|(?<=[0-9])[^0-9]|(?<=[+/_\-])[A-Za-z0-9]"
+    change = r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Za-z]|(?<=[0-9])[^0-9]|(?<=[^A-Za-z0-9])[A-Za-z0-9]"
     distinct = found.select("candidate").distinct()
     covered = distinct.withColumn("word", F.explode(_runs(c))).join(words, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("covered"))
     near = F.transform("near", lambda w, i: F.concat(F.lit("near "), i.cast("string"), F.lit(" "), F.regexp_replace(F.coalesce(w, F.lit("")), r"[^\p{L}=:]+", "")))
     path = F.transform(F.split(F.lower(F.coalesce("path", F.lit(""))), r"[^a-z]+"), lambda w: F.concat(F.lit("path "), w))
     return found.join(covered, "candidate", "left").withColumns({
-        "length": n.cast("double"), "digits": share("[0-9]"), "capitals": share("[A-Z]"), "marks": share(r"[+/_\-]"),
+        "named": named(F.col("near")).cast("double"), "length": n.cast("double"), "digits": share("[0-9]"), "capitals": share("[A-Z]"), "marks": share("[^A-Za-z0-9]"),
         "distinct": F.size(F.array_distinct(F.split(c, ""))) / n, "changes": share(change),
         "dictionary": F.coalesce(F.col("covered") / n, F.lit(0.0)), "around": F.concat(near, path),
     }).drop("covered")

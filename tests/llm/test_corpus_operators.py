@@ -17,7 +17,7 @@ from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.neighbours import nearest
 from filmlake.llm.ngram_model import score
 from filmlake.llm.quality import judge_texts, weigh_sites
-from filmlake.llm.secrets import scan
+from filmlake.llm.secrets import candidates, scan
 
 DOCS = "doc_id long, text string, lang string, source string, score double, found string"
 
@@ -165,3 +165,14 @@ def test_neighbours_of_repeated_vectors(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     got = nearest(vectors.where("vec_id = 0"), vectors, k=5).orderBy("rank").collect()
     assert [(r.rank, r.vec_id) for r in got] == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
+def test_assigned_values_are_candidates(spark):
+    # Made-up credentials for the test.
+    texts = {
+        "password: Tr0ub4dor&3!x, then": "Tr0ub4dor&3!x", "set DB_PASSWORD=hunter2 now": "hunter2", 'my token = "qwxzkj";': "qwxzkj",
+        '{"api_key":"a.b%c","n":1}': "a.b%c", "Authorization: Bearer abc.def": "abc.def", "secret := 'x y": "x", "no keys here": None,
+    }
+    got = candidates(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.candidate for r in got} == {i: v for i, v in enumerate(texts.values()) if v} and len(got) == 6
+    assert {r.doc_id: r.near[3] for r in got}[1] == "db_password="
