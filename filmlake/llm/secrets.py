@@ -23,8 +23,8 @@ from filmlake.store import stored
 
 #: A candidate in any place: at least 16 key characters in a row, one of them a digit.
 CANDIDATE = r"(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
-#: A word of the text counts as known from this many occurrences on.
-KNOWN = 20
+#: A word of the texts counts as known from this many occurrences per document on, so it means the same at every size.
+KNOWN = 0.002
 #: What stands before an assigned secret: a credential name with = or : after it, or the word bearer.
 _NAME = r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|credentials?)[\"'`]?\s*"
 BEFORE = rf"(?i)(?:{_NAME}(?:=>|:=|==?|:)\s*|\bbearer\s+)"
@@ -68,11 +68,11 @@ def named(near: Column) -> Column:
 
 
 def known_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Runs of letters in the candidates that are also words of the texts, at least ``KNOWN`` times."""
+    """Runs of letters in the candidates that are also words of the texts, at least ``KNOWN`` times per document."""
     runs = found.select(F.explode(_runs(F.col("candidate"))).alias("word")).distinct()
     words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)([a-z]{3,})(?!\S)"))).alias("word"))
     counted = words.join(stored(runs), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return stored(counted.where(F.col("n") >= KNOWN).select("word"))
+    return stored(counted.where(F.col("n") >= KNOWN * docs.count()).select("word"))
 
 
 def _runs(candidate: Column) -> Column:

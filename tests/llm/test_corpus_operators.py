@@ -17,7 +17,7 @@ from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.neighbours import nearest
 from filmlake.llm.ngram_model import score
 from filmlake.llm.quality import judge_texts, weigh_sites
-from filmlake.llm.secrets import candidates, scan
+from filmlake.llm.secrets import candidates, known_words, scan
 
 DOCS = "doc_id long, text string, lang string, source string, score double, found string"
 
@@ -176,3 +176,10 @@ def test_assigned_values_are_candidates(spark):
     got = candidates(table(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
     assert {r.doc_id: r.candidate for r in got} == {i: v for i, v in enumerate(texts.values()) if v} and len(got) == 6
     assert {r.doc_id: r.near[3] for r in got}[1] == "db_password="
+
+
+def test_known_words_depend_on_their_share(spark):
+    found = spark.createDataFrame([("rare123",)], "candidate string")
+    for docs, times, known in ((30_000, 30, 0), (1_000, 10, 1)):
+        texts = spark.range(docs).select(F.when(F.col("id") < times, "a rare word").otherwise("a word").alias("text"))
+        assert known_words(texts, found).count() == known
