@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.llm.decontamination import mark_contaminated
+from filmlake.llm.hard_negatives import mine
 from filmlake.llm.language import identify
 from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.neighbours import nearest
 from filmlake.llm.ngram_model import score
+from filmlake.llm.periodic_runs import find_runs
+from filmlake.llm.personal_data import KINDS, find_personal_data
 from filmlake.llm.quality import judge_texts, weigh_sites
 from filmlake.llm.shared import read_table
 from filmlake.store import stored
@@ -67,3 +70,37 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     part = F.crc32(F.col("doc_id").cast("string")) % 7
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out")
     return score(docs, part != 2, part == 5).select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For each text: how many periodic runs it has, the one with the most periods, and digests of runs and other words.
+
+    Of runs with equally many periods the first counts, then the one with the shorter period.
+    """
+    runs = F.col("periodic.runs")
+    first = F.get(runs, F.lit(0))
+    # Cross products compare the fractions length / period exactly.
+    more = lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+    line = lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+    out = find_runs(docs).withColumn("most", F.reduce(runs, first, more))
+    return out.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(runs, line), ""), 256).alias("runs_sha256"),
+        F.sha2("periodic.text", 256).alias("collapsed_sha256"),
+    )
+
+
+def negative_report(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every 50th vector; vectors hold whole numbers, and so do the scores."""
+    whole = {c: F.col(c).cast("long") for c in ("positive_score", "negative_score")}
+    return mine(vectors.where("vec_id % 50 = 0"), vectors).withColumns(whole)
+
+
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """For each document: how many spans of each kind the strict rules found, a digest of them, and all spans."""
+    strict = F.filter("spans", lambda s: s["strict"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long")
+    counts = [of(kind).alias(f"n_{kind}") for kind in KINDS]
+    return find_personal_data(docs, labelled).select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
