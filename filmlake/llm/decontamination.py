@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from hashlib import sha256
-from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from filmlake.store import stored
+
 #: Words are runs of digits, a-z after lower-casing A-Z, and characters beyond ASCII; other bytes become spaces.
 _TABLE = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -56,59 +57,66 @@ class Patterns:
             at += step
 
 
-def windows(items: Iterable[tuple[str, str | None]], length: int) -> dict[int, dict[tuple[bytes, ...], set[str]]]:
-    """Patterns of each length: all windows of ``length`` words; a shorter item is one pattern as a whole."""
-    out: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        w = tuple(words(text))
-        for i in range(max(1, len(w) - length + 1)) if w else ():
-            p = w[i : i + length]
-            out[len(p)][p].add(item)
-    return out
-
+def windows(benchmark: DataFrame, length: int) -> DataFrame:
+    """(item, pattern) of every item: all windows of ``length`` words, or a shorter item as a whole, joined by spaces."""
 
-def mark_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10, block: int = 20_000) -> DataFrame:
-    """``docs`` with a column ``found``: n_words, n_hit, n_items, items (sorted ids as text) and items_sha256.
+    @F.arrow_udf("array<binary>")
+    def patterns(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts:
+            w = words(text.as_py())
+            found.append({b" ".join(w[i : i + length]) for i in range(max(1, len(w) - length + 1))} if w else set())
+        return pa.array([sorted(p) for p in found], pa.list_(pa.binary()))
 
-    A word is hit when it lies in any occurrence of a window of ``length`` consecutive words of an item (all its
-    words, if fewer). Every row of ``docs`` comes back once with all its columns; null and empty texts have no
-    words. Items without words occur nowhere, repeated items count once, and an item without an id marks words
-    but is not listed. The benchmark is searched in blocks of ``block`` items, whose tables are small enough to
-    send to every task; between blocks what was found so far is stored.
-    """
-    spark = docs.sparkSession
-    out = docs.withColumn("found", F.lit(None).cast("struct<hits:array<int>,items:array<string>>"))
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").distinct().toLocalIterator()
-    first = True
-    while (part := [(r[0], r[1]) for r in islice(rows, block)]) or first:
-        if not first:
-            out = out.checkpoint()
-        first = False
-        tables = spark.sparkContext.broadcast([Patterns(p) for p in windows(part, length).values()])
+    return benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(patterns("text")).alias("pattern")).distinct()
 
-        out = out.withColumn("found", _searcher(tables)("text", "found"))
 
-    @F.pandas_udf("n_words long, n_hit long, n_items long, items array<string>, items_sha256 string")
-    def summed(texts: pd.Series, found: pd.DataFrame) -> pd.DataFrame:
-        def row(text: str | None, hits: list[int], items: list[str]) -> tuple:
-            n = sum(end - start for start, end in zip(hits[::2], hits[1::2]))
-            return len(words(text)), n, len(items), items, sha256(",".join(items).encode()).hexdigest()
+def _tables(rows: Iterable[Row]) -> list[Patterns]:
+    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+    for row in rows:
+        p = tuple(bytes(row["pattern"]).split())
+        by_length[len(p)][p].add(row["item"])
+    return [Patterns(patterns) for patterns in by_length.values()]
 
-        cells = [row(*r) for r in zip(texts, found["hits"], found["items"])]
-        return pd.DataFrame(cells, columns=["n_words", "n_hit", "n_items", "items", "items_sha256"])
 
-    return out.withColumn("found", summed("text", "found"))
+def mark_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10, block_bytes: int = 32 << 20) -> DataFrame:
+    """``docs`` with a column ``found``: n_words, n_hit, hits, n_items, items (sorted ids as text) and items_sha256.
 
+    A word is hit when it lies in any occurrence of a window of ``length`` consecutive words of an item (all its
+    words, if fewer); hits lists where such stretches start and end. Every row of ``docs`` comes back once; an input
+    column named ``found`` is replaced. Null and empty texts have no words. Items without words occur nowhere, repeated
+    items count once, and an item without an id marks words but is not listed.
 
-def _searcher(tables: Broadcast):
+    The windows are dealt by hash into blocks of about ``block_bytes``. One block at a time goes to all tasks, and
+    what was found so far is stored in between.
+    """
+    spark = docs.sparkSession
+    patterns = stored(windows(benchmark, length))
+    size = patterns.agg(F.coalesce(F.sum(F.length("pattern") + F.coalesce(F.length("item"), F.lit(0))), F.lit(0))).first()[0]
+    blocks = int(size // block_bytes) + 1
+    found = "n_words long, n_hit long, hits array<int>, n_items long, items array<string>"
+    out = docs.withColumn("found", F.lit(None).cast(f"struct<{found.replace(' ', ': ').replace(',:', ',')}>"))
+    for block in range(blocks):
+        mine = patterns.where(F.pmod(F.xxhash64("item", "pattern"), F.lit(blocks)) == block)
+        tables = spark.sparkContext.broadcast(_tables(mine.collect()))
+        out = (stored(out) if block else out).withColumn("found", _searcher(tables, found)("text", "found"))
+    digest = F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256")
+    return out.withColumn("found", F.struct("found.*", digest))
+
+
+def _searcher(tables: Broadcast, kind: str):
     """A function on the columns text and found that adds the occurrences of ``tables`` to found."""
 
-    @F.pandas_udf("hits array<int>, items array<string>")
     def search(texts: pd.Series, found: pd.DataFrame) -> pd.DataFrame:
-        rows = [_search(words(t), tables.value, h, i) for t, h, i in zip(texts, found["hits"], found["items"])]
-        return pd.DataFrame(rows, columns=["hits", "items"])
-
-    return search
+        rows = []
+        for text, hits, items in zip(texts, found["hits"], found["items"]):
+            text = words(text)
+            hits, items = _search(text, tables.value, hits, items)
+            rows.append((len(text), sum(hits[1::2]) - sum(hits[::2]), hits, len(items), items))
+        return pd.DataFrame(rows, columns=["n_words", "n_hit", "hits", "n_items", "items"])
+
+    # Spark may repeat a deterministic function for every filter on its result.
+    return F.pandas_udf(search, kind).asNondeterministic()
 
 
 def _search(text: list[bytes], tables: list[Patterns], hits, items) -> tuple[list[int], list[str]]:

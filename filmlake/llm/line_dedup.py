@@ -108,7 +108,7 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, shortest: int = 1,
 
     A key of at least ``shortest`` characters found in at least ``documents`` documents loses all its lines in
     every document; with ``keep_first`` the document with the smallest doc_id keeps them. Every row comes back
-    once with all its columns. Each row counts as one document, also when rows repeat; rows that share a doc_id
+    once; an input column named ``lines`` is replaced. Each row counts as one document, also when rows repeat; rows that share a doc_id
     get the same treatment, and rows without one too. Null and empty texts have one empty line, which is never
     dropped, and come back as an empty text.
     """
@@ -137,9 +137,10 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, shortest: int = 1,
     def rebuilt(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_without(t, d) for t, d in zip(texts, drops)], columns=["text", "n_lines", "n_dropped"])
 
-    return docs.join(drops, docs["doc_id"].eqNullSafe(drops["of"]), "left").select(
-        *[docs[c] for c in docs.columns], rebuilt(docs["text"], "drops").alias("lines")
-    )
+    # Spark may repeat a deterministic function for every filter on its result.
+    left = rebuilt.asNondeterministic()(docs["text"], drops["drops"])
+    joined = docs.join(drops, docs["doc_id"].eqNullSafe(drops["of"]), "left")
+    return joined.select(*[docs[c] for c in docs.columns if c != "lines"], left.alias("lines"))
 
 
 def _without(text: str | None, drops: np.ndarray | None) -> tuple[str, int, int]:

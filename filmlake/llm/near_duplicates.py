@@ -38,7 +38,9 @@ WORDS = 5
 #: similarity 0.75 one pair in a million agrees in fewer.
 COORDINATES, ALIKE = 256, 158
 #: Lists up to ``TILE`` long are compared ``LOT`` rows at a time; longer ones in tiles of ``TILE`` times ``TILE``.
-TILE, LOT = 2000, 10_000
+TILE, LOT = 2000, 5000
+#: Pairs with the same document that one task compares.
+DEALT = 500
 #: Hashes of a set that travel to the last comparison. Larger sets are estimated from them, with 8 points of leeway:
 #: six standard errors.
 SAMPLE, LEEWAY = 1024, 8
@@ -156,7 +158,11 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Only texts of documents in pairs are moved. One that is b in many pairs is copied once per ``DEALT`` of them, so
+    that its pairs go to many tasks.
+    """
 
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -167,8 +173,13 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series([test(s, t) for s, t in zip(x, y)], dtype=bool)
 
-    x, y = texts.toDF("a", "x"), texts.toDF("b", "y")
-    return stored(stored(pairs).join(x, "a").join(y, "b").where(similar("x", "y")).select("a", "b"))
+    pairs = stored(pairs)
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    needed = stored(texts.join(paired, "doc_id", "left_semi"))
+    parts = stored(pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / DEALT).cast("int").alias("parts")))
+    left = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts").cast("int")).join(needed.toDF("a", "x"), "a")
+    right = parts.join(needed.toDF("b", "y"), "b").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return stored(left.drop("parts").join(right.drop("parts"), ["b", "part"]).where(similar("x", "y")).select("a", "b"))
 
 
 def _unfinished(lists: DataFrame, groups: DataFrame) -> DataFrame:
@@ -230,7 +241,7 @@ def _alike_in_lists(lists: DataFrame, classes: DataFrame, texts: DataFrame, perc
         known = known.withColumn("hashes", F.lit(b""))
     else:
         needed = texts.join(lists.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        hashes = needed.select(F.col("doc_id").alias("doc"), sampled("text").alias("hashes")).where("length(hashes) > 0")
+        hashes = needed.select(F.col("doc_id").alias("doc"), sampled("text").alias("hashes"))
         known = known.join(stored(hashes), "doc")
     dealt = lists.join(known, "doc").select(
         "pair", "doc", "own", "marks", "n_shingles", "hashes", (F.col("own") != F.col("main")).alias("outside"),

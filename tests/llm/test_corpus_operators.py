@@ -57,8 +57,8 @@ def test_contamination_marks_every_occurrence(spark):
     items = [(1, " ".join("abcdefghijkl")), (2, "Short item!"), (2, "Short item!"), (3, None), (4, "...")]
     bench = spark.createDataFrame(items, "item_id long, text string")
     rows = [(1, "x A-b c d e f g h i j, y", None, None), (2, "a b c d e f g h i", None, None), (3, "short item short ITEM", None, None), (4, None, None, None)]
-    for block in (20_000, 1):  # all items at once, and one at a time
-        got = {r.doc_id: r.found for r in mark_contaminated(table(spark, rows), bench, block=block).collect()}
+    for size in (1 << 20, 30):  # all windows at once, and a few at a time
+        got = {r.doc_id: r.found for r in mark_contaminated(table(spark, rows), bench, block_bytes=size).collect()}
         assert [(got[i].n_words, got[i].n_hit, got[i].n_items, got[i]["items"]) for i in (1, 2, 3, 4)] == [
             (12, 10, 1, ["1"]), (9, 0, 0, []), (4, 4, 1, ["2"]), (0, 0, 0, [])
         ]
@@ -183,3 +183,9 @@ def test_known_words_depend_on_their_share(spark):
     for docs, times, known in ((30_000, 30, 0), (1_000, 10, 1)):
         texts = spark.range(docs).select(F.when(F.col("id") < times, "a rare word").otherwise("a word").alias("text"))
         assert known_words(texts, found).count() == known
+
+
+def test_documents_left_without_words_go(spark):
+    docs = table(spark, [(i, "shared a\n\n\nshared b", None, None) for i in range(12)] + [(20, "own", None, None), (21, "", None, None)])
+    left = {r.doc_id: r.text for r in drop_lines(spark, docs.withColumns({"lines": F.lit(1), "drops": F.lit(2)}), "").collect()}
+    assert left == {0: "shared a\n\n\nshared b", 20: "own", 21: ""}
