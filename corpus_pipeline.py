@@ -15,7 +15,7 @@ from filmlake.llm.line_dedup import drop_repeated_lines
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.quality import judge_texts, weigh_sites
-from filmlake.llm.shared import read_table
+from filmlake.llm.shared import WORD, read_table
 from filmlake.store import stored
 
 
@@ -44,7 +44,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     The first document with such a line keeps it, so that no text is lost with all its copies. n_chars, where there
     is one, is brought up to date.
     """
-    out = drop_repeated_lines(docs, keep_first=True).where("lines.n_dropped = 0 or trim(lines.text) != ''")
+    out = drop_repeated_lines(docs, keep_first=True).where(F.expr("lines.n_dropped = 0") | F.col("lines.text").rlike(WORD))
     text = F.when(F.col("lines.n_dropped") == 0, F.col("text")).otherwise(F.col("lines.text"))
     fresh = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
     return out.withColumns(fresh).select(*docs.columns)

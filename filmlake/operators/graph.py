@@ -4,6 +4,9 @@ Two people are neighbours when they share an item, but listing neighbour pairs w
 a popular item. Both operators therefore walk the bipartite graph itself: person -> item -> person.
 Iterations are driven from the Spark driver (only a row count per step comes back) and every step's
 state is checkpointed, so lineage stays one step long and a lost executor recomputes one step at most.
+
+Popular items and people are hot keys. What is known per key is stored before it is joined: Spark then knows its size,
+broadcasts it while it is small, and splits a hot key over many tasks otherwise, which it cannot do for an aggregate.
 """
 
 from __future__ import annotations
@@ -15,21 +18,6 @@ from pyspark.sql import types as T
 from filmlake.store import require_checkpoint_dir, scratch_path, stored
 
 
-#: Parts that a join key's rows are dealt into when one key may hold a large share of them.
-SALTS = 16
-
-
-def join_hot(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Inner join of ``rows`` with ``per_key``, which has one row per ``key`` value, without a hot task.
-
-    Spark cannot split a hot key when the other side is an aggregate. Here each row draws one of ``SALTS``
-    parts by its hash, and the aggregate is repeated once per part, so one key's rows go to many tasks.
-    """
-    part = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")
-    repeated = per_key.withColumn("__part", F.explode(F.array(*[F.lit(i) for i in range(SALTS)])))
-    return rows.withColumn("__part", part).join(repeated, [key, "__part"]).drop("__part")
-
-
 def distances_from(links: DataFrame, source: str) -> DataFrame:
     """Breadth-first hops from ``source`` to every person reachable through shared items.
 
@@ -44,7 +32,7 @@ def distances_from(links: DataFrame, source: str) -> DataFrame:
     spark.createDataFrame([(source, 0)], schema).write.parquet(people[0])
     while True:
         frontier = spark.read.schema(schema).parquet(people[-1]).select("person")
-        new = join_hot(links, frontier, "person").select("item").distinct()
+        new = links.join(frontier, "person").select("item").distinct()
         if items:
             new = new.join(spark.read.schema("item string").parquet(*items), "item", "left_anti")
         items.append(scratch_path(spark))
@@ -53,7 +41,7 @@ def distances_from(links: DataFrame, source: str) -> DataFrame:
         if new.isEmpty():
             return spark.read.schema(schema).parquet(*people)
         visited = spark.read.schema(schema).parquet(*people)
-        reached = join_hot(links, new, "item").select("person").distinct().join(visited, "person", "left_anti")
+        reached = links.join(new, "item").select("person").distinct().join(visited, "person", "left_anti")
         people.append(scratch_path(spark))
         reached.select("person", F.lit(len(items)).alias("hops")).write.parquet(people[-1])
 
@@ -77,16 +65,16 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    m = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    m = stored(both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m")))
     # Link every strictly larger neighbour of u to the smallest node of u's neighbourhood.
-    out = join_hot(both.where(F.col("v") > F.col("u")), m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    out = both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _canonical(out)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    m = stored(e.groupBy("hi").agg(F.min("lo").alias("m")))
     # Link u and each of its smaller neighbours to the smallest of them.
-    spokes = join_hot(e, m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    spokes = e.join(m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
     hub = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _canonical(spokes.unionByName(hub))
 

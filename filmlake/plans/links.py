@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph import compact_ids, connected_components, distances_from, join_hot
+from filmlake.operators.graph import compact_ids, connected_components, distances_from
 from filmlake.operators.normalize import explode_list
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
+from filmlake.store import stored
 
 PERFORMER_CATEGORIES = ("actor", "actress")
 
@@ -68,11 +69,11 @@ def collaboration_components(cat: TitleCatalog) -> DataFrame:
         .select(F.col("p").alias("a"), (-F.col("t") - 1).alias("b"))
     )
     comp = connected_components(edges)
-    members = comp.where(F.col("node") >= 0).join(people, F.col("node") == F.col("p")).select(
+    members = stored(comp.where(F.col("node") >= 0).join(people, F.col("node") == F.col("p")).select(
         F.col("person").alias("nConst"), "component"
-    )
-    labels = members.groupBy("component").agg(F.min("nConst").alias("smallest"), F.count(F.lit(1)).alias("size"))
-    return join_hot(members, labels, "component").select(
+    ))
+    labels = stored(members.groupBy("component").agg(F.min("nConst").alias("smallest"), F.count(F.lit(1)).alias("size")))
+    return members.join(labels, "component").select(
         "nConst", F.col("smallest").alias("component"), F.col("size").cast("long").alias("size")
     )
 
