@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.operators import merge
-from filmlake.plans import checks, cross_catalog, links, params, refresh, reports, views
+from filmlake.plans import checks, cross_catalog, exports, links, params, refresh, reports, views
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
 from filmlake.sources import round_trips, staging
 from filmlake.sources.raw import RawTables
-from filmlake.store import TITLE_MODEL, TableStore
+from filmlake.store import TITLE_MODEL, TableStore, new_run_id
 from filmlake.streaming import streams
 
 
@@ -335,6 +335,11 @@ def title_overlap(spark: SparkSession, src_dir: str) -> DataFrame:
     return cross_catalog.title_overlap(*_both(spark, src_dir))
 
 
+def film_crosswalk(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The best matching catalogue titles of every regional film, tolerating case, white space and one year."""
+    return cross_catalog.film_crosswalk(*_both(spark, src_dir))
+
+
 def director_comparison(spark: SparkSession, src_dir: str) -> DataFrame:
     """Regional director names beside catalogue director names for every matched film, all combinations."""
     return cross_catalog.director_comparison(*_both(spark, src_dir))
@@ -491,6 +496,19 @@ def refresh_title_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
     return refresh.refresh_title_catalog(spark, src_dir)
 
 
+def create_model_tables(spark: SparkSession, src_dir: str, namespace: str | None = None) -> DataFrame:
+    """First build of the modelled tables of both catalogues, which fails if one of them exists."""
+    return refresh.create_model_tables(spark, src_dir, namespace)
+
+
+def title_documents(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Store one document per title as ``title_documents`` and write them as text files, one JSON object per line."""
+    store = TableStore(spark)
+    documents = store.save(TITLE_MODEL, "title_documents", exports.title_documents(_title(spark, src_dir)))
+    store.dump(new_run_id(), "title_documents", "output", documents)
+    return documents
+
+
 def refresh_regional_catalog(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rebuild and store the whole regional catalogue."""
     return refresh.refresh_regional_catalog(spark, src_dir)

@@ -75,11 +75,6 @@ def approx_profile(values: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_profile_columns(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Like profile_columns, with distinct estimates instead of exact counts (values compared as text)."""
-    return approx_profile(column_values(df, table), rsd)
-
-
 def key_check(df: DataFrame, table: str, column: str) -> DataFrame:
     """One row: does ``column`` hold a distinct, non-NULL value in every row?"""
     c = F.col(column)

@@ -178,14 +178,6 @@ FROM title_directors d JOIN persons p ON d.director = p.nConst
 GROUP BY d.director, p.primaryName HAVING COUNT(*) > 2000
 ORDER BY numberOfFilms DESC, director NULLS FIRST, primaryName NULLS FIRST LIMIT 30"""
 PROLIFIC_DIRECTORS_SQL = with_layers(_PROLIFIC)
-SMALL_CAST_HITS_SQL = with_layers("""SELECT DISTINCT t.primaryTitle, r.averageRating, r.numVotes, k.nConst, p.primaryName
-FROM ratings r JOIN titles_flat t ON r.tConst = t.tConst
-RIGHT JOIN known_for k ON t.tConst = k.tConst
-JOIN persons p ON p.nConst = k.nConst
-WHERE r.numVotes > 100000 AND k.tConst IN (
-    SELECT tConst FROM known_for WHERE tConst <> '\\N' GROUP BY tConst HAVING COUNT(*) < 30)
-ORDER BY averageRating DESC NULLS LAST, primaryTitle NULLS FIRST, numVotes NULLS FIRST, nConst NULLS FIRST,
-primaryName NULLS FIRST LIMIT 50""")
 PROLIFIC_DIRECTORS_BY_DECADE_SQL = with_layers("""SELECT decade, CAST(rank AS INTEGER) AS rank, director, n_titles FROM (
     SELECT decade, director, n_titles,
            row_number() OVER (PARTITION BY decade ORDER BY n_titles DESC, director) AS rank
@@ -399,6 +391,13 @@ _REGIONAL_REFRESH = [
 REFRESH_REGIONAL_CATALOG_SQL = with_layers(
     " UNION ALL ".join(f"""SELECT '{job}' AS "table", COUNT(*) AS n_rows FROM {layer}""" for job, layer in _REGIONAL_REFRESH)
 )
+CREATE_MODEL_TABLES_SQL = with_layers(" UNION ALL ".join(
+    f"""SELECT 'model_{layer}' AS "table", COUNT(*) AS n_rows FROM {layer}"""
+    for layer in [
+        "people", "titles", "writes", "directs", "ratings", "credits", "persons", "roles",
+        "regional_titles", "regional_directs", "regional_genres", "regional_cast", "regional_acts",
+    ]
+))
 
 # ---------------------------------------------------------------- merges, streams and links
 UPSERT_RATINGS_SQL = """SELECT tconst, averageRating, numVotes FROM (
@@ -410,3 +409,14 @@ ACTOR_DIRECTOR_LINKS_SQL = with_layers("""SELECT p.nconst AS actor, d.director,
 FROM title_principals p JOIN title_directors d ON d.tConst = p.tconst
 WHERE p.category IN ('actor', 'actress') AND p.nconst IN (SELECT nconst FROM name_basics) AND p.nconst <> d.director
 GROUP BY p.nconst, d.director""")
+_PLAIN = "trim(regexp_replace(lower({}), '[ \\t\\r\\n]+', ' ', 'g'))"
+FILM_CROSSWALK_SQL = with_layers(f"""SELECT f.title, f.year, m.tConst, ['exact', 'text', 'year'][m.quality] AS match
+FROM (SELECT DISTINCT Title AS title, Year AS year FROM regional_films) f LEFT JOIN (
+    SELECT r.Title, r.Year, t.tConst,
+           MIN(CASE WHEN t.startYear <> r.Year THEN 3 WHEN t.primaryTitle <> r.Title THEN 2 ELSE 1 END) AS quality,
+           MIN(MIN(CASE WHEN t.startYear <> r.Year THEN 3 WHEN t.primaryTitle <> r.Title THEN 2 ELSE 1 END))
+               OVER (PARTITION BY r.Title, r.Year) AS best
+    FROM regional_films r JOIN titles t
+      ON {_PLAIN.format("t.primaryTitle")} = {_PLAIN.format("r.Title")} AND abs(t.startYear - r.Year) <= 1
+    GROUP BY r.Title, r.Year, t.tConst
+) m ON m.Title = f.title AND m.Year = f.year AND m.quality = m.best""")

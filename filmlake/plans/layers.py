@@ -61,19 +61,27 @@ class LayerStack:
             self._cache[key] = df
         return self._cache[key]
 
+    def put(self, key: str, df: DataFrame) -> None:
+        """Use ``df``, which holds the rows of a layer, for all layers built on it from now on."""
+        self._cache[key] = df
+
     def publish(self, key: str) -> DataFrame:
         """Store one layer as its table (with dumps for transforms) and return the stored table."""
         if self.store is None:
             raise ValueError("publishing needs a TableStore")
         if key in self.written:
             return self.written[key]
+        source = type(self).layers[key].dump_input
+        if source is not None and source not in self.written and source not in self.shared:
+            # The table and the dump of its input read the same rows.
+            self.put(source, stored(self.get(source)))
         return self._write(key, self.get(key))
 
     def _write(self, key: str, df: DataFrame) -> DataFrame:
         spec = type(self).layers[key]
-        stored = self.store.save(self.namespace, spec.table, df, spec.schema)
+        saved = self.store.save(self.namespace, spec.table, df, spec.schema)
         if spec.dump_input is not None:
             self.store.dump(self.run_id, spec.table, "input", self.get(spec.dump_input))
-            self.store.dump(self.run_id, spec.table, "output", stored)
-        self.written[key] = stored
-        return stored
+            self.store.dump(self.run_id, spec.table, "output", saved)
+        self.written[key] = saved
+        return saved

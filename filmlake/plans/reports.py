@@ -229,19 +229,13 @@ def writer_director_credits(cat: TitleCatalog, n: int = 3000) -> DataFrame:
 
 def small_cast_hits(cat: TitleCatalog, votes: int = 100_000, size: int = 30, k: int = 50) -> DataFrame:
     """People known for popular titles that fewer than ``size`` known-for rows name, best first."""
-    kf = cat.known_for
-    small = (
-        kf.where(F.col("tConst") != NULL_MARKER)
-        .groupBy("tConst")
-        .agg(F.count(F.lit(1)).alias("holders"))
-        .where(F.col("holders") < F.lit(size))
-        .select("tConst")
-    )
-    rated = cat.ratings.join(cat.titles_flat.select("tConst", "primaryTitle"), "tConst")
+    # Few titles are popular, so they come first: only the known-for rows that name them are counted.
+    popular = cat.ratings.where(F.col("numVotes") > F.lit(votes)).join(cat.titles_flat.select("tConst", "primaryTitle"), "tConst")
+    known = cat.known_for.join(popular.select("tConst"), "tConst", "left_semi")
+    crowded = known.groupBy("tConst").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= F.lit(size))
     rows = (
-        rated.join(kf, "tConst", "right")
-        .where(F.col("numVotes") > F.lit(votes))
-        .join(small, "tConst", "left_semi")
+        popular.join(known, "tConst")
+        .join(crowded, "tConst", "left_anti")
         .join(cat.persons.select("nConst", "primaryName"), "nConst")
         .select("primaryTitle", "averageRating", "numVotes", "nConst", "primaryName")
         .distinct()

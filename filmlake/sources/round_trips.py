@@ -78,19 +78,19 @@ def tsv_to_csv(spark: SparkSession, src_dir: str, run_id: str | None = None) ->
 def load_jagged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse CSV whose lines may be short or long: status ok, padded (NULL filled) or rejected.
 
-    The parse is checkpointed once, so the loaded rows, the quarantine and the statuses all come from
-    one pass over the files.
+    All columns of ``schema`` come back as text, as the values of a long line may stand in the wrong columns. The
+    parse is checkpointed once, so the loaded rows, the quarantine and the statuses all come from one pass over the
+    files.
     """
     require_checkpoint_dir(spark)
     text = spark.read.schema(text_schema(schema, ("_raw",))).options(**PERMISSIVE_OPTIONS).csv(path)
-    parsed = cast_text(text, schema)
     n = len(schema.fields)
     status = (
         F.when(F.col("_raw").isNull(), F.lit("ok"))
         .when(field_count(F.col("_raw")) > n, F.lit("rejected"))
         .otherwise(F.lit("padded"))
     )
-    return parsed.withColumn("status", status).checkpoint()
+    return text.withColumn("status", status).checkpoint()
 
 
 def load_jagged_titles(spark: SparkSession, path: str) -> DataFrame:
@@ -101,8 +101,8 @@ def load_jagged_titles(spark: SparkSession, path: str) -> DataFrame:
     """
     store = TableStore(spark)
     parsed = load_jagged_csv(spark, path, schemas.TITLE_BASICS)
-    cols = schemas.TITLE_BASICS.fieldNames()
-    store.save(TITLE_STAGING, "title_basics_jagged", parsed.where(F.col("status") != "rejected").select(*cols))
+    kept = parsed.where(F.col("status") != "rejected").select(*schemas.TITLE_BASICS.fieldNames())
+    store.save(TITLE_STAGING, "title_basics_jagged", cast_text(kept, schemas.TITLE_BASICS))
     store.save(
         TITLE_STAGING,
         "title_basics_quarantine",

@@ -96,6 +96,13 @@ class TableStore:
             f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{self.path(namespace + '.db')}'"
         )
 
+    def exists(self, namespace: str, name: str) -> bool:
+        """Whether the table is in the catalog, or was stored by a session whose catalog is gone."""
+        if self.spark.catalog.tableExists(f"{namespace}.{name}"):
+            return True
+        saves = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(namespace + ".db", name, "*", "_SUCCESS"))
+        return bool(saves.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(saves))
+
     def save(
         self,
         namespace: str,
@@ -114,7 +121,7 @@ class TableStore:
         self.ensure_namespace(namespace)
         if schema is not None:
             df = conform(df, schema)
-        if mode == "error" and self.spark.catalog.tableExists(f"{namespace}.{name}"):
+        if mode == "error" and self.exists(namespace, name):
             raise AnalysisException(f"Table {namespace}.{name} already exists")
         location = self.path(namespace + ".db", name, new_run_id())
         df.write.parquet(location)

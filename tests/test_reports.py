@@ -225,3 +225,14 @@ def test_foreign_key_check_lists_orphans(spark):
         ("split_directors", "tConst", "model_titles", "tConst", "tt2", 2),
         ("split_directors", "director", "model_people", "nConst", "nm9", 2),
     }
+
+
+def test_small_cast_hits(spark):
+    people = [person(f"nm{i}", f"Name {i}", known=k) for i, k in enumerate(["tt1", "tt1,tt2", "tt1,tt2,tt3", "tt3,tt9", "\\N"])]
+    raw = Raw(
+        spark, name_basics=people, title_basics=[title(t) for t in ("tt1", "tt2", "tt3")],
+        title_ratings=[("tt1", 9.0, 500), ("tt2", 7.0, 500), ("tt3", 8.0, 90), ("tt3", 8.5, 100), ("tt9", 9.9, 500)],
+    )
+    # tt1 has too many people, tt3 never more than 100 votes, and tt9 is no known title.
+    got = reports.small_cast_hits(TitleCatalog(raw), votes=100, size=3).collect()
+    assert [(r.nConst, r.averageRating, r.numVotes) for r in got] == [("nm1", 7.0, 500), ("nm2", 7.0, 500)]
