@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.shared import bounded_sample
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<""", re.S)
+# A tag that is never closed ends at the next one, so that no search runs past it.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>?|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>?|<""", re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 #: Elements whose content is not text of the page.
@@ -32,6 +33,8 @@ INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+#: Open elements around a block that describe it, from the inside out. Damaged pages nest thousands.
+NEAR = 50
 Block = tuple[str, list[str]]
 
 
@@ -40,6 +43,7 @@ def page_blocks(html: str | None) -> list[Block]:
     html = html or ""
     stack: list[tuple[str, list[str]]] = []
     numbers: list[int] = []  # where each open element began
+    opened: dict[str, int] = defaultdict(int)  # open elements by tag
     blocks: list[Block] = []
     parts: list[str] = []
     parents: list[int] = []
@@ -49,8 +53,8 @@ def page_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            outer = [(at, t) for at, (t, _) in zip(numbers, stack) if t not in INLINE]
-            blocks.append((text, [*{f for _, names in stack for f in names}, *_look(text, linked, [t for _, t in outer])]))
+            outer = [(at, t) for at, (t, _) in zip(numbers[-NEAR:], stack[-NEAR:]) if t not in INLINE]
+            blocks.append((text, [*{f for _, names in stack[-NEAR:] for f in names}, *_look(text, linked, [t for _, t in outer])]))
             parents.append(outer[-2][0] if len(outer) > 1 else 0)
         parts.clear()
         linked = 0
@@ -60,7 +64,7 @@ def page_blocks(html: str | None) -> list[Block]:
         text = html[at : m.start() if m else len(html)]
         if text:
             parts.append(text)
-            linked += len(text) if any(t == "a" for t, _ in stack) else 0
+            linked += len(text) if opened["a"] else 0
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -73,37 +77,41 @@ def page_blocks(html: str | None) -> list[Block]:
         elif tag not in INLINE:
             close()
         if m[1]:
-            if any(t == tag for t, _ in stack):
-                _close(tag, stack, numbers)
+            if opened[tag]:
+                _close(tag, stack, numbers, opened)
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in EMPTY and not m[3].endswith("/"):
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and _open(stack, tag):
-                _close(tag, stack, numbers)
+                _close(tag, stack, numbers, opened)
             names = {w for n in _NAMES.findall(m[3]) for w in _WORD.findall(n.lower())}
             stack.append((tag, [f"in {tag}", *(f"name {w}" for w in names)]))
             numbers.append(at)
+            opened[tag] += 1
     close()
     # How much of the page's text shares the block's parent: articles hold most of it.
     held: dict[int, int] = defaultdict(int)
     for parent, (text, _) in zip(parents, blocks):
         held[parent] += len(text)
+    whole = sum(held.values())
     for parent, (_, features) in zip(parents, blocks):
-        features.append(f"share {5 * held[parent] // sum(held.values())}")
+        features.append(f"share {5 * held[parent] // whole}")
     return blocks
 
 
-def _close(tag: str, stack: list[tuple[str, list[str]]], numbers: list[int]) -> None:
+def _close(tag: str, stack: list[tuple[str, list[str]]], numbers: list[int], opened: dict[str, int]) -> None:
     """Close the innermost open ``tag`` and all that is open inside it."""
-    while stack.pop()[0] != tag:
+    inner = None
+    while inner != tag:
+        inner = stack.pop()[0]
         numbers.pop()
-    numbers.pop()
+        opened[inner] -= 1
 
 
 def _open(stack: list[tuple[str, list[str]]], tag: str) -> bool:
     """Whether an element that ``tag`` implicitly closes is open above nothing but inline elements."""
-    for t, _ in reversed(stack):
+    for t, _ in reversed(stack[-NEAR:]):
         if t == tag:
             return True
         if t not in INLINE:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from math import log10
+from time import process_time
 
 import pytest
 from pyspark.sql import functions as F
@@ -189,3 +190,10 @@ def test_documents_left_without_words_go(spark):
     docs = table(spark, [(i, "shared a\n\n\nshared b", None, None) for i in range(12)] + [(20, "own", None, None), (21, "", None, None)])
     left = {r.doc_id: r.text for r in drop_lines(spark, docs.withColumns({"lines": F.lit(1), "drops": F.lit(2)}), "").collect()}
     assert left == {0: "shared a\n\n\nshared b", 20: "own", 21: ""}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>x", '<p title="x>y ', "<!", "<b><li>x</li>", "<p a='\">", "<", '<i class="k">'])
+def test_damaged_pages_take_linear_time(part):
+    start = process_time()
+    page_blocks("<p>first</p>" + part * (1_000_000 // len(part)))
+    assert process_time() - start < 60
