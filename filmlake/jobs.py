@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmlake import schemas
 from filmlake.operators import merge
 from filmlake.plans import checks, cross_catalog, exports, links, params, refresh, reports, views
 from filmlake.plans.regional_catalog import RegionalCatalog
@@ -419,13 +420,17 @@ def catalog_integrity_report(spark: SparkSession, src_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reporting views
 
 def _publish_view_bases(spark: SparkSession, src_dir: str, only: str | None = None) -> None:
-    """Store the base tables of every view, or of the one view ``only``."""
+    """Store the base tables of every view, or of the one view ``only``, unless they were built from the same files."""
     cat, reg = _both(spark, src_dir)
     title_keys, regional_keys = (views.TITLE_BASES, views.REGIONAL_BASES) if only is None else views.VIEW_BASES[only]
-    for key in title_keys:
-        cat.publish(key)
-    for key in regional_keys:
-        reg.publish(key)
+    store = cat.store
+    source = store.fingerprint([f"{src_dir.rstrip('/')}/{name}{end}" for name in schemas.RAW_TABLES for end in (".parquet", "")])
+    for stack, keys in ((cat, title_keys), (reg, regional_keys)):
+        for key in keys:
+            table = type(stack).layers[key].table
+            if not store.built_from(stack.namespace, table, source):
+                stack.publish(key)
+                store.mark_source(stack.namespace, table, source)
 
 
 def create_reporting_views(spark: SparkSession, src_dir: str) -> DataFrame:

@@ -154,6 +154,29 @@ class TableStore:
         self.point_table(namespace, name, location, schema=df.schema)
         return self.spark.read.schema(df.schema).parquet(location)
 
+    def fingerprint(self, paths: list[str]) -> str:
+        """A digest of the names, sizes and times of the files at ``paths`` (files or folders); missing ones count too."""
+        found = []
+        for path in paths:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            system = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            files = system.listStatus(folder) if system.exists(folder) else []
+            found.append((path, sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)))
+        return hashlib.sha1(repr(found).encode()).hexdigest()
+
+    def built_from(self, namespace: str, name: str, source: str) -> bool:
+        """Whether the table as it is now was marked with ``mark_source`` as built from ``source``."""
+        location = self._location(namespace, name)
+        if location is None:
+            return False
+        kept = self.spark.sql(f"SHOW TBLPROPERTIES `{namespace}`.`{name}`").where("key = 'filmlake.source'").collect()
+        return bool(kept) and kept[0]["value"] == f"{source} {location}"
+
+    def mark_source(self, namespace: str, name: str, source: str) -> None:
+        """Note that the table as it is now was built from ``source``. The note ends with the next save."""
+        value = f"{source} {self._location(namespace, name)}"
+        self.spark.sql(f"ALTER TABLE `{namespace}`.`{name}` SET TBLPROPERTIES ('filmlake.source' = '{value}')")
+
     def clean_up(self) -> None:
         """Delete the folders this store wrote that no catalog entry refers to any more.
 

@@ -1,8 +1,10 @@
 """Refresh jobs rebuild identical tables on rerun; reporting views follow their base tables."""
 
+import os
 from collections import Counter
 
 from conftest import data_dir
+from helpers import Raw, title
 from pyspark.sql import functions as F
 
 from filmlake import jobs
@@ -54,7 +56,6 @@ def test_view_bases_match_their_sql():
 
 def test_transforms_leave_text_dumps(spark):
     import json
-    import os
 
     from filmlake.plans.refresh import refresh_title_catalog
 
@@ -66,3 +67,24 @@ def test_transforms_leave_text_dumps(spark):
     lines = [l for f in os.listdir(out) if f.startswith("part-") for l in open(os.path.join(out, f))]
     assert len(lines) == spark.table(f"{TITLE_MODEL}.title_directors").count()
     assert set(json.loads(lines[0])) == {"director", "tConst"}
+
+
+def test_views_build_their_tables_once_per_source(spark, scratch):
+    def write(minutes):
+        raw = Raw(spark, title_basics=[title("tt1", runtime=minutes)], title_ratings=[("tt1", 5.0, 9)])
+        for name, df in raw._frames.items():
+            df.write.mode("overwrite").parquet(os.path.join(scratch, name + ".parquet"))
+
+    store = TableStore(spark)
+    place = lambda: store._location(TITLE_MODEL, "titles_flat")
+    write("90")
+    assert jobs.v_avg_runtime_by_rating(spark, scratch).first().averageRuntime == 90
+    first = place()
+    assert jobs.v_rated_genres(spark, scratch).count() == 1 and place() == first
+    write("91")
+    assert jobs.v_avg_runtime_by_rating(spark, scratch).first().averageRuntime == 91 and place() != first
+    # Another job that replaces the table ends the note, even with the same rows.
+    jobs.primary_title_genre(spark, scratch)
+    second = place()
+    jobs.v_rated_genres(spark, scratch)
+    assert place() != second
