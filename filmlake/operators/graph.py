@@ -2,8 +2,8 @@
 
 Two people are neighbours when they share an item, but listing neighbour pairs would square the size of
 a popular item. Both operators therefore walk the bipartite graph itself: person -> item -> person.
-Iterations are driven from the Spark driver (only a row count per step comes back) and every step's
-state is checkpointed, so lineage stays one step long and a lost executor recomputes one step at most.
+Iterations are driven from the Spark driver (only whether rows are left comes back) and every step's
+state is stored, so lineage stays one step long and a lost executor recomputes one step at most.
 
 Popular items and people are hot keys. What is known per key is stored before it is joined: Spark then knows its size,
 broadcasts it while it is small, and splits a hot key over many tasks otherwise, which it cannot do for an aggregate.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.store import require_checkpoint_dir, scratch_path, stored
+from filmlake.store import scratch_path, stored
 
 
 def distances_from(links: DataFrame, source: str) -> DataFrame:
@@ -47,9 +47,8 @@ def distances_from(links: DataFrame, source: str) -> DataFrame:
 
 
 def compact_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
-    """A numeric id per distinct value of ``column``, checkpointed so that it never changes on recompute."""
-    require_checkpoint_dir(values.sparkSession)
-    return values.select(column).distinct().withColumn(id_column, F.monotonically_increasing_id()).checkpoint()
+    """A numeric id per distinct value of ``column``, stored so that it never changes on recompute."""
+    return stored(values.select(column).distinct().withColumn(id_column, F.monotonically_increasing_id()))
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -79,10 +78,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(spokes.unionByName(hub))
 
 
-def _signature(e: DataFrame) -> tuple:
-    """Edge count and an order-independent checksum of an edge set (one small aggregate)."""
-    row = e.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("h")).first()
-    return (row["n"], row["h"])
+def _tangled(e: DataFrame) -> DataFrame:
+    """Nodes with more than one smaller neighbour, or with smaller and larger ones; none if all components are stars."""
+    up, down = F.lit(1).alias("up"), F.lit(0).alias("up")
+    ends = e.select(F.col("hi").alias("node"), up).unionByName(e.select(F.col("lo").alias("node"), down))
+    return ends.groupBy("node").agg(F.sum("up").alias("smaller"), F.min("up").alias("least")).where("smaller > least")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,20 +90,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which converge to one star per component centred on its smallest node in
-    O(log^2 n) rounds. ``edges`` has columns (a, b) of one orderable type. Returns (node, component).
+    O(log^2 n) rounds; edges that form such stars already need none. ``edges`` has columns (a, b) of one
+    orderable type. Returns (node, component).
     """
-    spark = edges.sparkSession
-    require_checkpoint_dir(spark)
-    e = _canonical(edges.select("a", "b")).checkpoint()
-    sig = _signature(e)
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
-        nxt_sig = _signature(nxt)
-        # A different size or checksum proves a change cheaply; equal ones are confirmed exactly.
-        changed = nxt_sig != sig or not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
-        e, sig = nxt, nxt_sig
-        if not changed:
-            break
+    e = stored(_canonical(edges.select("a", "b")))
+    while not _tangled(e).isEmpty():
+        e = stored(_small_star(_large_star(e)))
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     centre = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return nodes.join(centre, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
