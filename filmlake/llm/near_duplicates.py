@@ -277,13 +277,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, posted: int = 32,
 
     heads = stored(lists.groupBy("pair").agg(F.min("doc").alias("b")))
     stars = lists.join(heads, "pair").where("doc > b").select(F.col("doc").alias("a"), "b").distinct()
-    links = confirmed(likely(stars, classes, percent), texts, percent)
+    groups = stored(connected_components(confirmed(likely(stars, classes, percent), texts, percent)))
     for nearest in (True, False):
-        apart = _unfinished(lists, stored(connected_components(links)))
-        links = links.unionByName(confirmed(_alike_in_lists(apart, classes, texts, percent, nearest), texts, percent))
+        found = _alike_in_lists(_unfinished(lists, groups), classes, texts, percent, nearest)
+        # A group stands for the links that made it: each member is linked to the smallest one.
+        links = groups.toDF("a", "b").unionByName(confirmed(found, texts, percent))
+        groups = stored(connected_components(links))
 
     again = sets.join(classes.select("same", "doc"), "same").where("doc_id != doc").select(F.col("doc_id").alias("a"), F.col("doc").alias("b"))
-    groups = connected_components(links)
     home = again.join(groups, F.col("b") == F.col("node"), "left").select(F.col("a").alias("node"), F.coalesce("component", "b").alias("component"))
     final = groups.unionByName(home).groupBy("node").agg(F.min("component").alias("component"))
     component = F.coalesce("component", "doc_id")
