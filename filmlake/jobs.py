@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake import schemas
 from filmlake.operators import merge
-from filmlake.plans import checks, cross_catalog, exports, links, params, refresh, reports, views
+from filmlake.plans import checks, cross_catalog, exports, links, params, refresh, reports, title_versions, views
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
 from filmlake.sources import round_trips, staging
@@ -209,6 +209,11 @@ def oldest_title_cast(spark: SparkSession, src_dir: str, k: int = 10) -> DataFra
     return reports.oldest_title_cast(_title(spark, src_dir), k)
 
 
+def acclaimed_movie_actors(spark: SparkSession, src_dir: str, rating: float = 8, votes: int = 100) -> DataFrame:
+    """How many of each actor's rated movies are rated above ``rating``, and their mean rating."""
+    return reports.acclaimed_movie_actors(_title(spark, src_dir), rating, votes)
+
+
 def best_of_most_voted(spark: SparkSession, src_dir: str, votes: int = 1_000_000, k: int = 10) -> DataFrame:
     """Best-rated titles with more than ``votes`` votes; a rating without a title keeps a NULL title."""
     return reports.best_of_most_voted(_title(spark, src_dir), votes, k)
@@ -331,6 +336,16 @@ def mean_actor_height(spark: SparkSession, src_dir: str) -> DataFrame:
     return cross_catalog.mean_actor_height(_regional(spark, src_dir))
 
 
+def performer_height_by_decade(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Regional performers and their mean height per job and decade of their first lead role."""
+    return cross_catalog.performer_height_by_decade(_regional(spark, src_dir))
+
+
+def regional_cast_people(spark: SparkSession, src_dir: str) -> DataFrame:
+    """The performers of each regional film, put together from the name fragments in its cast."""
+    return cross_catalog.regional_cast_people(_regional(spark, src_dir))
+
+
 def title_overlap(spark: SparkSession, src_dir: str) -> DataFrame:
     """Every pair of a primary-genre title row and a modelled regional title row with equal title and year."""
     return cross_catalog.title_overlap(*_both(spark, src_dir))
@@ -506,6 +521,14 @@ def create_model_tables(spark: SparkSession, src_dir: str, namespace: str | None
     return refresh.create_model_tables(spark, src_dir, namespace)
 
 
+def title_master(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Store one settled row per title as ``title_master``, and the values in dispute as ``title_disputes`` for review."""
+    cat = _title(spark, src_dir)
+    master = cat.store.save(TITLE_MODEL, "title_master", title_versions.title_master(cat.titles))
+    cat.store.save(TITLE_MODEL, "title_disputes", title_versions.disputed_values(cat.titles, master))
+    return master
+
+
 def title_documents(spark: SparkSession, src_dir: str) -> DataFrame:
     """Store one document per title as ``title_documents`` and write them as text files, one JSON object per line."""
     store = TableStore(spark)
@@ -553,6 +576,11 @@ def actor_director_links(spark: SparkSession, src_dir: str) -> DataFrame:
     return links.actor_director_links(_title(spark, src_dir))
 
 
+def related_titles(spark: SparkSession, src_dir: str, k: int = 10) -> DataFrame:
+    """For each title the ``k`` others that share the largest part of the people known for them."""
+    return links.related_titles(_title(spark, src_dir), k)
+
+
 def collaboration_distance(spark: SparkSession, src_dir: str, source: str | None = None) -> DataFrame:
     """Degrees of separation from ``source`` (default: the person linked to the most titles)."""
     cat = _title(spark, src_dir)

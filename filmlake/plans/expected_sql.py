@@ -420,3 +420,44 @@ FROM (SELECT DISTINCT Title AS title, Year AS year FROM regional_films) f LEFT J
       ON {_PLAIN.format("t.primaryTitle")} = {_PLAIN.format("r.Title")} AND abs(t.startYear - r.Year) <= 1
     GROUP BY r.Title, r.Year, t.tConst
 ) m ON m.Title = f.title AND m.Year = f.year AND m.quality = m.best""")
+
+# ---------------------------------------------------------------- actors, performers and versions
+_LATEST = "SELECT tconst, arg_max(averageRating, (numVotes, averageRating)) AS r, MAX(numVotes) AS v FROM title_ratings GROUP BY tconst"
+ACCLAIMED_MOVIE_ACTORS_SQL = with_layers(f"""SELECT nconst AS nConst, COUNT(*) AS n_movies, COUNT(*) FILTER (r > 8) AS n_acclaimed,
+COUNT(*) FILTER (r > 8) / COUNT(*) AS acclaimed_share, AVG(r) AS mean_rating FROM (
+    SELECT DISTINCT p.nconst, p.tconst, l.r FROM title_principals p JOIN ({_LATEST}) l ON l.tconst = p.tconst
+    WHERE l.v > 100 AND p.category IN ('actor', 'actress') AND p.nconst IN (SELECT nConst FROM people)
+      AND p.tconst IN (SELECT tConst FROM titles WHERE titleType = 'movie')) GROUP BY nconst""")
+PERFORMER_HEIGHT_BY_DECADE_SQL = """SELECT job, CAST(y // 10 * 10 AS BIGINT) AS decade, COUNT(*) AS n_performers, AVG(h) AS avg_height_cm
+FROM (SELECT 'actress' AS job, Height_in_cm_ AS h, Debut_aslead_role AS debut FROM regional_actresses
+      UNION ALL SELECT 'actor', a.Height_in_cm_, d.Debut_aslead_role FROM regional_actors a JOIN regional_actor_debuts d USING (Name))
+JOIN (SELECT Title, MIN(Year) AS y FROM regional_films GROUP BY Title) ON Title = debut GROUP BY ALL"""
+REGIONAL_CAST_PEOPLE_SQL = f"""WITH parts AS (
+    SELECT DISTINCT Title, Year, {_strip('part')} AS part
+    FROM (SELECT Title, Year, unnest(string_split(lower("Cast"), ',')) AS part FROM regional_films WHERE "Cast" <> 'unknown')
+    WHERE {_strip('part')} <> ''),
+films AS (SELECT Title, Year, list(part ORDER BY part) AS parts FROM parts GROUP BY Title, Year),
+names AS (SELECT Name, list_filter(regexp_split_to_array(lower(Name), '\\s+'), lambda w: w <> '') AS words
+          FROM (SELECT Name FROM regional_actors UNION SELECT Name FROM regional_actresses)),
+found AS (SELECT Title, Year, list(Name ORDER BY Name) AS performers, flatten(list(words)) AS used
+          FROM films JOIN names ON len(words) > 0 AND list_has_all(parts, words) GROUP BY Title, Year)
+SELECT f.Title AS title, f.Year AS year, coalesce(performers, []) AS performers,
+       list_filter(parts, lambda p: NOT list_contains(coalesce(used, []), p)) AS leftover
+FROM films f LEFT JOIN found ON found.Title = f.Title AND found.Year = f.Year"""
+TITLE_MASTER_SQL = with_layers("SELECT tConst, " + ", ".join(
+    f"CASE WHEN COUNT(DISTINCT {c}) = 1 THEN MIN({c}) END AS {c}"
+    for c in ["titleType", "primaryTitle", "startYear", "endYear", "runtimeMinutes", "genres"]
+) + ", list_filter([" + ", ".join(
+    f"CASE WHEN COUNT(DISTINCT {c}) > 1 THEN '{c}' END"
+    for c in ["endYear", "genres", "primaryTitle", "runtimeMinutes", "startYear", "titleType"]
+) + """], lambda c: c IS NOT NULL) AS disputed, COUNT(*) AS n_versions
+FROM (SELECT * REPLACE (nullif(genres, '') AS genres) FROM titles) GROUP BY tConst""")
+RELATED_TITLES_SQL = with_layers(""", known AS (
+    SELECT DISTINCT nConst, tConst FROM known_for WHERE tConst IN (SELECT tConst FROM titles)),
+fame AS (SELECT tConst, COUNT(*) AS n FROM known GROUP BY tConst),
+pairs AS (SELECT a.tConst, b.tConst AS related, COUNT(*) AS shared
+          FROM known a JOIN known b ON a.nConst = b.nConst AND a.tConst <> b.tConst GROUP BY a.tConst, b.tConst)
+SELECT p.tConst, related, row_number() OVER (
+    PARTITION BY p.tConst ORDER BY shared / (x.n + y.n - shared) DESC, shared DESC, related) AS rank,
+    shared, shared / (x.n + y.n - shared) AS similarity
+FROM pairs p JOIN fame x ON x.tConst = p.tConst JOIN fame y ON y.tConst = related QUALIFY rank <= 10""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.graph import compact_ids, connected_components, distances_from
 from filmlake.operators.normalize import explode_list
+from filmlake.operators.ranking import top_k_per_group
 from filmlake.plans.regional_catalog import RegionalCatalog
 from filmlake.plans.title_catalog import TitleCatalog
 from filmlake.store import stored
@@ -78,6 +79,27 @@ def collaboration_components(cat: TitleCatalog) -> DataFrame:
     )
 
 
+def related_titles(cat: TitleCatalog, k: int = 10) -> DataFrame:
+    """The ``k`` titles most closely related to each title: those that share the largest part of their people.
+
+    similarity is the number of people known for both titles over those known for either. Pairs come from each person's
+    own short list of titles, so the work grows with the people; a title that very many people are known for is counted
+    in partial sums before the shuffle.
+    """
+    known = stored(cat.known_for.join(cat.title_keys, "tConst", "left_semi").select("nConst", "tConst").distinct())
+    people = stored(known.groupBy("tConst").agg(F.count(F.lit(1)).alias("n")))
+    lists = known.groupBy("nConst").agg(F.collect_list("tConst").alias("b")).where(F.size("b") > 1)
+    pairs = lists.select("b", F.explode("b").alias("a")).select("a", F.explode("b").alias("b")).where("a < b")
+    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    sized = shared.join(people.toDF("a", "n_a"), "a").join(people.toDF("b", "n_b"), "b")
+    similarity = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    # Both directions of a pair are ranked, each among the relations of its own title.
+    both = F.inline(F.array(*[F.struct(F.col(x).alias("tConst"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))
+    rows = sized.select("shared", similarity.alias("similarity"), both)
+    ranked = top_k_per_group(rows, ["tConst"], [F.desc("similarity"), F.desc("shared"), F.asc("related")], k)
+    return ranked.select("tConst", "related", "rank", "shared", "similarity")
+
+
 def _words(c: Column) -> Column:
     """Lower-cased words of a name, without marks."""
     return F.filter(F.split(F.lower(c), r"[^\p{L}\p{N}]+"), lambda w: w != "")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.merge import latest_per_key
 from filmlake.operators.ranking import top_k_per_group
 from filmlake.plans.title_catalog import NULL_MARKER, TitleCatalog
 from filmlake.sources.raw import RawTables
@@ -148,6 +149,28 @@ def oldest_title_cast(cat: TitleCatalog, k: int = 10) -> DataFrame:
     return top_k(rows.distinct(), "startYear", k)
 
 
+def acclaimed_movie_actors(cat: TitleCatalog, rating: float = 8, votes: int = 100) -> DataFrame:
+    """How many of each actor's rated movies are rated above ``rating``, and the mean rating of them all.
+
+    A movie counts with its latest rating, if more than ``votes`` people gave it, and once per actor. Credits are cut
+    down to these movies before they are made distinct, so a daily show with very many credits never shuffles.
+    """
+    latest = latest_per_key(cat.raw.title_ratings, "tconst", ["numVotes", "averageRating"]).where(F.col("numVotes") > votes)
+    movies = latest.withColumnRenamed("tconst", "tConst").join(cat.titles.where("titleType = 'movie'"), "tConst", "left_semi")
+    credits = cat.raw.title_principals.where(F.col("category").isin("actor", "actress")).select(
+        F.col("tconst").alias("tConst"), F.col("nconst").alias("nConst")
+    )
+    seen = credits.join(movies, "tConst").select("nConst", "tConst", "averageRating").distinct()
+    counts = seen.groupBy("nConst").agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.count_if(F.col("averageRating") > rating).alias("n_acclaimed"),
+        F.avg("averageRating").alias("mean_rating"),
+    )
+    share = (F.col("n_acclaimed") / F.col("n_movies")).alias("acclaimed_share")
+    known = counts.join(cat.people_keys, "nConst", "left_semi")
+    return known.select("nConst", "n_movies", "n_acclaimed", share, "mean_rating")
+
+
 def best_of_most_voted(cat: TitleCatalog, votes: int = 1_000_000, k: int = 10) -> DataFrame:
     """Best-rated titles with more than ``votes`` votes; a rating without a title keeps a NULL title."""
     # Written as the full outer join it is; the vote filter lets Catalyst narrow it to a left join.

@@ -50,6 +50,8 @@ REGIONAL_TABLES = {
     "regional_actresses": REGIONAL_ACTRESSES,
 }
 RAW_TABLES = {**TITLE_TABLES, **REGIONAL_TABLES}
+# Tables that single reports read beside the two catalogues.
+SIDE_TABLES = {"regional_actor_debuts": _struct(("Name", S), ("Debut_aslead_role", S))}
 
 # Declared schemas of the normalised sinks (replace-on-write tables).
 TITLE_DIRECTORS = _struct(("director", S), ("tConst", S))

@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
 
     A stored column whose type does not fit the declared one fails the read instead of becoming NULL.
     """
-    schema = schemas.RAW_TABLES[name]
+    schema = (schemas.RAW_TABLES | schemas.SIDE_TABLES)[name]
     base = src_dir.rstrip("/")
     try:
         return spark.read.schema(schema).parquet(f"{base}/{name}.parquet")
@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, src_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy handles on the eight raw tables of one source folder."""
+    """Lazy handles on the raw tables of one source folder."""
 
     def __init__(self, spark: SparkSession, src_dir: str):
         self.spark = spark
@@ -66,6 +66,10 @@ class RawTables:
     def regional_actresses(self) -> DataFrame:
         return self.table("regional_actresses")
 
+    @cached_property
+    def regional_actor_debuts(self) -> DataFrame:
+        return self.table("regional_actor_debuts")
+
 
 class TableSet:
     """Raw tables taken from a catalog namespace (for example a staging namespace) instead of files."""

@@ -11,7 +11,7 @@ import duckdb
 
 RAW = [
     "name_basics", "title_basics", "title_crew", "title_principals", "title_ratings",
-    "regional_films", "regional_actors", "regional_actresses",
+    "regional_films", "regional_actors", "regional_actresses", "regional_actor_debuts",
 ]
 
 
@@ -23,6 +23,8 @@ def duck(src_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -14,14 +14,14 @@ class Raw:
     def __init__(self, spark, **rows):
         self.spark = spark
         self._frames = {
-            name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in schemas.RAW_TABLES.items()
+            name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in (schemas.RAW_TABLES | schemas.SIDE_TABLES).items()
         }
 
     def table(self, name):
         return self._frames[name]
 
     def __getattr__(self, name):
-        if name in schemas.RAW_TABLES:
+        if name in self.__dict__.get("_frames", {}):
             return self._frames[name]
         raise AttributeError(name)
 
