@@ -41,11 +41,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure reliable checkpoints have a folder: the session's ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a folder under the warehouse is used.
+    When the session names none, a folder under the warehouse is used. On a cluster that fails if the warehouse is a
+    local folder, which other machines could not read.
     """
     d = checkpoint_dir(spark)
     if not d:
         d = TableStore(spark).path("_checkpoints")
+        files = spark._jvm.org.apache.hadoop.fs.Path(d).getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.getUri().getScheme() == "file" and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{d} is local to one machine: set spark.checkpoint.dir to a folder that all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from filmlake import store
 from filmlake.store import TableStore
 
 
@@ -73,3 +74,11 @@ def test_a_result_survives_the_job_on_another_source(spark):
     n = small.count()
     jobs.model_people(spark, data_dir("odd")).count()
     assert small.count() == n
+
+
+def test_a_cluster_needs_a_shared_folder_for_checkpoints(spark, monkeypatch):
+    monkeypatch.setattr(store, "checkpoint_dir", lambda _: None)
+    assert store.require_checkpoint_dir(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        store.require_checkpoint_dir(spark)
