@@ -5,6 +5,7 @@ from collections import Counter
 from helpers import Raw, film, person, title
 from pyspark.sql import functions as F
 
+from filmlake import jobs
 from filmlake.operators.copies import combine, counted, repeat_rows
 from filmlake.plans import cross_catalog
 from filmlake.plans.regional_catalog import RegionalCatalog
@@ -39,3 +40,11 @@ def test_combine_and_repeat_match_a_plain_join(spark):
     got = combine(counted(left, "k", "x"), counted(right, "k", "y"), "k")
     assert Counter(tuple(r) for r in got.collect()) == want
     assert Counter(tuple(r) for r in repeat_rows(counted(left, "k", "x")).collect()) == Counter(tuple(r) for r in left.collect())
+
+
+def test_genre_view_of_a_common_title_comes_from_many_tasks(spark, scratch):
+    cat, _ = _same_title(spark, 2500, 2000, 1)
+    for name, df in cat.raw._frames.items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    rows, share = _largest_share(jobs.v_shared_movies_genres(spark, scratch))
+    assert rows == 2500 * 2000 and share < 0.5
