@@ -33,6 +33,11 @@ def test_director_rows_of_a_common_title_come_from_many_tasks(spark):
     assert rows == 2 * 300 * 300 * 60 and share < 0.5
 
 
+def test_genre_rows_of_a_common_title_come_from_many_tasks(spark):
+    rows, share = _largest_share(cross_catalog.genre_comparison(*_same_title(spark, 2500, 2000, 1)))
+    assert rows == 2500 * 2000 and share < 0.5
+
+
 def test_combine_and_repeat_match_a_plain_join(spark):
     left = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, x int")
     right = spark.createDataFrame([("a", "p"), ("a", "p"), ("a", None), ("c", "q"), (None, "r")], "k string, y string")
