@@ -28,6 +28,11 @@ def _largest_share(df):
     return sum(parts), max(parts) / sum(parts)
 
 
+def test_director_pairs_of_a_common_title_are_counted_not_listed(spark):
+    rows = cross_catalog.shared_movies_by_year(*_same_title(spark, 3000, 3000, 3000)).collect()
+    assert [tuple(r) for r in rows] == [(2000, 2 * 3000**3)]
+
+
 def test_director_rows_of_a_common_title_come_from_many_tasks(spark):
     rows, share = _largest_share(cross_catalog.director_comparison(*_same_title(spark, 300, 300, 60)))
     assert rows == 2 * 300 * 300 * 60 and share < 0.5
