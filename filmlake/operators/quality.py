@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmlake.operators.normalize import drop_with_parent
+from filmlake.operators.normalize import missing_values
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -112,26 +112,19 @@ def orphan_values(
     child: DataFrame, child_name: str, child_col: str, parent: DataFrame, parent_name: str, parent_col: str
 ) -> DataFrame:
     """Non-NULL child values equal to no parent value, with the number of child rows holding each."""
-    return _orphans(child, child_col, parent, parent_col).select(
+    return missing_values(child, child_col, parent, parent_col).select(
         _lit_str(child_name).alias("child"),
         _lit_str(child_col).alias("child_column"),
         _lit_str(parent_name).alias("parent"),
         _lit_str(parent_col).alias("parent_column"),
-        F.col("__ck").cast("string").alias("orphan"),
+        F.col("value").cast("string").alias("orphan"),
         F.col("n_rows").cast("long").alias("n_rows"),
     )
 
 
-def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    # Counted before the join: a value that many rows hold would bring all of them into one task.
-    values = child.groupBy(F.col(child_col).alias("__ck")).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("__pk"))
-    return drop_with_parent(values, "__ck", keys, "__pk")
-
-
 def orphan_row_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """One row: the number of child rows whose non-NULL value has no parent."""
-    lost = _orphans(child, child_col, parent, parent_col)
+    lost = missing_values(child, child_col, parent, parent_col)
     return lost.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_orphan_rows"))
 
 

@@ -2,14 +2,16 @@
 
 from collections import Counter
 
+from helpers import plan_text
 from pyspark.sql import functions as F
 
-from filmlake.operators.normalize import explode_list, not_in, tagged_union
+from filmlake.operators.normalize import explode_list, missing_values, not_in, tagged_union
 from filmlake.operators.quality import (
     composite_key_check,
     dependency_violations,
     key_check,
     list_columns,
+    orphan_row_count,
     orphan_values,
     profile_columns,
 )
@@ -91,3 +93,13 @@ def test_approx_profile_is_within_five_percent(spark):
                 assert a["n_distinct_approx"] == 0
             else:
                 assert abs(a["n_distinct_approx"] - e["n_distinct"]) <= 0.05 * e["n_distinct"], key
+
+
+def test_missing_values_are_counted_without_a_join(spark):
+    child = spark.createDataFrame([("a",)] * 50 + [("b",), ("c",), ("c",), (None,)], "k string")
+    parent = spark.createDataFrame([("b",), ("b",), (None,)], "p string")
+    for found in (missing_values(child, "k", parent, "p"), orphan_values(child, "c", "k", parent, "p", "p").select("orphan", "n_rows")):
+        assert sorted(tuple(r) for r in found.collect()) == [("a", 50), ("c", 2)]
+        assert "Join" not in plan_text(found)
+    assert orphan_row_count(child, "k", parent, "p").first()[0] == 52
+    assert orphan_row_count(parent, "p", parent, "p").first()[0] == 0
