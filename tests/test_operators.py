@@ -5,7 +5,7 @@ from collections import Counter
 from helpers import plan_text
 from pyspark.sql import functions as F
 
-from filmlake.operators.normalize import explode_list, missing_values, not_in, tagged_union
+from filmlake.operators.normalize import explode_list, missing_values, not_in, tagged_union, values_not_in
 from filmlake.operators.quality import (
     composite_key_check,
     dependency_violations,
@@ -103,3 +103,13 @@ def test_missing_values_are_counted_without_a_join(spark):
         assert "Join" not in plan_text(found)
     assert orphan_row_count(child, "k", parent, "p").first()[0] == 52
     assert orphan_row_count(parent, "p", parent, "p").first()[0] == 0
+
+
+def test_values_not_in_follow_sql_without_a_join(spark):
+    child = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
+    got = lambda parent: sorted((tuple(r) for r in values_not_in(child, "k", parent, "p").collect()), key=str)
+    keys = spark.createDataFrame([("b",)], "p string")
+    assert got(keys) == [("a", 2)]
+    assert got(keys.union(spark.createDataFrame([(None,)], "p string"))) == []
+    assert got(keys.limit(0)) == [("a", 2), ("b", 1), (None, 1)]
+    assert "Join" not in plan_text(values_not_in(child, "k", keys, "p"))
