@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph import compact_ids, connected_components, distances_from
+from filmlake.operators.graph import compact_ids, connected_components, distances_from, per_key
 from filmlake.operators.normalize import explode_list
 from filmlake.operators.ranking import top_k_per_group
 from filmlake.plans.regional_catalog import RegionalCatalog
@@ -65,8 +65,8 @@ def collaboration_components(cat: TitleCatalog) -> DataFrame:
     people = compact_ids(links.select("person").distinct(), "person", "p")
     titles = compact_ids(links.select("item").distinct(), "item", "t")
     edges = (
-        links.join(people, "person")
-        .join(titles, "item")
+        links.join(per_key(people), "person")
+        .join(per_key(titles), "item")
         .select(F.col("p").alias("a"), (-F.col("t") - 1).alias("b"))
     )
     comp = connected_components(edges)
@@ -74,7 +74,7 @@ def collaboration_components(cat: TitleCatalog) -> DataFrame:
         F.col("person").alias("nConst"), "component"
     ))
     labels = stored(members.groupBy("component").agg(F.min("nConst").alias("smallest"), F.count(F.lit(1)).alias("size")))
-    return members.join(labels, "component").select(
+    return members.join(per_key(labels), "component").select(
         "nConst", F.col("smallest").alias("component"), F.col("size").cast("long").alias("size")
     )
 

@@ -103,3 +103,14 @@ def test_collaboration_jobs_match_brute_force(spark):
         want = {p: (min(members[label["p" + p]]), len(members[label["p" + p]])) for p in people}
         got = {r["nConst"]: (r["component"], r["size"]) for r in jobs.collaboration_components(spark, src).collect()}
         assert got == want
+
+
+def test_rows_of_a_hot_node_are_not_sorted(spark):
+    from helpers import plan_text
+
+    from filmlake.operators.graph import _large_star, _small_star
+
+    edges = spark.createDataFrame([(i, 0) for i in range(1, 50)], "hi long, lo long")
+    for star in (_large_star, _small_star):
+        plan = plan_text(star(edges))
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
