@@ -5,13 +5,14 @@ from collections import Counter
 from math import log10
 from time import process_time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_lines, keep_one_of_each_group, mix_sources
 from filmlake.llm.decontamination import mark_contaminated
 from filmlake.llm.language import identify
-from filmlake.llm.line_dedup import drop_repeated_lines
+from filmlake.llm.line_dedup import SEGMENT, _segments, _unpacked, drop_repeated_lines
 from filmlake.llm.main_text import extract, page_blocks
 from filmlake.llm.mixing import mix
 from filmlake.llm.near_duplicates import near_duplicate_groups
@@ -54,6 +55,15 @@ def test_repeated_lines(spark, keep_first):
     assert drop_repeated_lines(docs.limit(0), megabytes=1).count() == 0
 
 
+def test_filters_of_few_lines_are_small_on_their_way():
+    once, again = np.zeros((2, 8 * SEGMENT), np.uint8)
+    once[::5000], again[::70_000] = 4, 1
+    rows = list(_segments(once, again))
+    assert sum(row.nbytes for row in rows) < len(once) / 20
+    for name, bits in (("once", once), ("again", again)):
+        assert np.array_equal(np.concatenate([_unpacked(row[name][0].as_py()) for row in rows]), bits)
+
+
 def test_contamination_marks_every_occurrence(spark):
     items = [(1, " ".join("abcdefghijkl")), (2, "Short item!"), (2, "Short item!"), (3, None), (4, "...")]
     bench = spark.createDataFrame(items, "item_id long, text string")
