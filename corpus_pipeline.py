@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from filmlake.llm.decontamination import mark_contaminated
 from filmlake.llm.line_dedup import drop_repeated_lines
-from filmlake.llm.mixing import mix
+from filmlake.llm.mixing import with_copies
 from filmlake.llm.near_duplicates import near_duplicate_groups
 from filmlake.llm.quality import judge_texts, weigh_sites
-from filmlake.llm.shared import WORD, read_table
+from filmlake.llm.shared import WORD, only_without, read_table
 from filmlake.store import stored
 
 
@@ -58,7 +58,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     rows = numbered(docs)
     groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
     gone = stored(groups.where("not kept").select(F.col("doc_id").alias("row")))
-    return rows.join(gone, "row", "left_anti").select(*docs.columns)
+    return only_without(rows, gone, "row").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,9 +70,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mix: each document as often as its source's target asks for, numbered in ``copy``."""
     rows = numbered(docs)
-    copies = mix(rows.select(F.col("row").alias("doc_id"), "text", "source")).where("copies > 0")
-    copies = stored(copies.select(F.col("doc_id").alias("row"), "copies"))
-    return rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns, "copy")
+    # The mix goes by doc_id, so the row number stands in for it meanwhile.
+    copies = with_copies(rows.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.col("row"))).where("copies > 0")
+    copies = copies.withColumn("doc_id", F.col("own_id")).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return copies.select(*docs.columns, "copy")
 
 
 STAGES = [

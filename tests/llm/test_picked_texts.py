@@ -1,12 +1,14 @@
 """Near-duplicates move only the texts they compare, and find the same groups however their lists are cut."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from filmlake.llm import near_duplicates
-from filmlake.llm.shared import maybe_with, only_with
+from corpus_pipeline import mix_sources
+from filmlake.llm import mixing, near_duplicates
+from filmlake.llm.shared import maybe_with, only_with, only_without
 from filmlake.store import stored
 
 
@@ -20,6 +22,32 @@ def test_few_rows_without_a_key_are_moved(spark):
     assert only_with(rows, stored(keys.limit(0)), "doc_id").count() == 0
 
 
+def test_rows_without_a_key_all_stay(spark):
+    rows = spark.range(5_000).select(F.when(F.col("id") > 0, F.concat(F.lit("d"), "id")).alias("doc_id"))
+    keys = stored(rows.where("substring(doc_id, 2) % 50 = 0"))
+    left = sorted(r.doc_id or "" for r in only_without(rows, keys, "doc_id").collect())
+    assert left == sorted(["", *(f"d{i}" for i in range(1, 5_000) if i % 50)])
+    assert only_without(rows, stored(keys.limit(0)), "doc_id").count() == 5_000
+
+
+@pytest.mark.parametrize("together", [100_000, 7])
+def test_mixing_leaves_texts_where_they_are(spark, monkeypatch, together):
+    monkeypatch.setattr(mixing, "NUMBERED_TOGETHER", together)
+    r = random.Random(4)
+    rows = [(i, " ".join(["w"] * r.randint(0, 9)), r.choice(["a", "b", None])) for i in range(300)] + [(300, None, "a")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mix_sources(spark, docs, "")
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        got = Counter(x.doc_id for x in mixed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert got == Counter({x.doc_id: x.copies for x in mixing.mix(docs).collect() if x.copies})
+
+
 @pytest.mark.parametrize("tile", [2000, 3])
 def test_groups_match_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(near_duplicates, "TILE", tile)
